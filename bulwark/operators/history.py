@@ -88,20 +88,32 @@ def library_snapshots_for_dates(stamped: DataFrame, run_dates: Sequence[dt.date]
     return library_snapshot(stamped.withColumn("upload_date", F.explode(dates)))
 
 
-def audit_events_replayed(events: DataFrame) -> DataFrame:
-    """The audit store after applying every upload in order to an empty store.
-
-    An upload admits its events later than the greatest event time stored for
-    its tenant before it.  That mark is the running maximum of the per-upload
-    maxima of earlier uploads, computed on the small per-upload table.
+def audit_events_replayed(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Audit events appended by applying each new upload in order to the store.
+
+    An upload admits its events later than the greatest event time stored
+    for its tenant before it.  That mark is the stored maximum combined with
+    the running maximum of the per-upload maxima of earlier new uploads,
+    computed on the small per-upload table.  Uploads at or before the newest
+    stored upload of a tenant were applied already and add nothing.
     """
+    if stored is not None:
+        done = stored.groupBy("tenancy").agg(F.max("upload_timestamp").alias("_done"),
+                                             F.max("activity_date_time").alias("_start"))
+        events = join_bounded(events, done, ["tenancy"], "left").filter(
+            F.col("_done").isNull() | (F.col("upload_timestamp") > F.col("_done")))
+    else:
+        events = events.withColumn("_start", F.lit(None).cast("timestamp_ntz"))
     per_upload = (events.groupBy("tenancy", "upload_timestamp")
-                  .agg(F.max("activity_date_time").alias("_upload_max")))
+                  .agg(F.max("activity_date_time").alias("_upload_max"),
+                       F.max("_start").alias("_start")))
     earlier = (Window.partitionBy("tenancy").orderBy("upload_timestamp")
                .rowsBetween(Window.unboundedPreceding, -1))
+    running = F.max("_upload_max").over(earlier)
     marks = per_upload.select("tenancy", "upload_timestamp",
-                              F.max("_upload_max").over(earlier).alias("_mark"))
-    j = join_bounded(events, marks, ["tenancy", "upload_timestamp"], "inner")
+                              F.greatest(running, F.col("_start")).alias("_mark"))
+    j = join_bounded(events.drop("_start", "_done"), marks, ["tenancy", "upload_timestamp"],
+                     "inner")
     keep = F.col("activity_date_time").isNotNull() & (
         F.col("_mark").isNull() | (F.col("activity_date_time") > F.col("_mark")))
     return j.filter(keep).select(*AUDIT_COLUMNS)

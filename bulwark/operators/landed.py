@@ -72,9 +72,9 @@ def ingest_entra_signins(pages: DataFrame, window_days: int = 180) -> DataFrame:
                     & (F.col("created_date_time") >= since))
 
 
-def ingest_audit_logs(pages: DataFrame) -> DataFrame:
-    """Directory audit events, one per tenancy, upload and event id."""
-    r = page_records(pages, ["entra_audit_logs"])
+def audit_log_records(pages: DataFrame, distinct_pages: bool = True) -> DataFrame:
+    """Typed audit events of the landed audit-log pages, repeats not yet removed."""
+    r = page_records(pages, ["entra_audit_logs"], distinct_pages)
     user = F.try_variant_get(_rec(), "$.initiatedBy.user", "variant")
     initiated = (F.when(is_object(user), _get("$.initiatedBy.user.userPrincipalName"))
                  .otherwise(_get("$.initiatedBy.app.displayName")))
@@ -84,7 +84,12 @@ def ingest_audit_logs(pages: DataFrame) -> DataFrame:
         parse_utc(_get("$.activityDateTime")).alias("activity_date_time"),
         _get("$.targetResources[0].userPrincipalName").alias("user_principal_name"),
         initiated.alias("initiated_by"))
-    return e.filter(F.col("id").isNotNull()).dropDuplicates([*STAMP, "id"])
+    return e.filter(F.col("id").isNotNull())
+
+
+def ingest_audit_logs(pages: DataFrame) -> DataFrame:
+    """Directory audit events, one per tenancy, upload and event id."""
+    return audit_log_records(pages).dropDuplicates([*STAMP, "id"])
 
 
 def ingest_tenable_assets(pages: DataFrame) -> DataFrame:

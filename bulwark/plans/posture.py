@@ -26,10 +26,16 @@ MAX_RUN_DATES = 100_000
 
 
 class Landing:
-    """Normalised views of the landed tables of one folder."""
+    """Normalised views of the landed tables of one folder.
 
-    def __init__(self, tables: Tables):
+    ``stored`` supplies already normalised tables by attribute name (for
+    example, ones the daily run wrote and read back); the rest are derived
+    from the landed tables on first use.
+    """
+
+    def __init__(self, tables: Tables, stored: dict[str, DataFrame] | None = None):
         self.tables = tables
+        self.__dict__.update(stored or {})
 
     @cached_property
     def okta_users(self) -> DataFrame:

@@ -13,9 +13,14 @@ from pyspark.sql import SparkSession
 
 from bulwark.operators import catalogue, enrich, history, insights, scoring
 from bulwark.operators.controls import identity, vulnerability
+from bulwark.plans import daily
 from bulwark.plans.posture import DEFAULT_AS_OF, Landing, PostureRun
+from bulwark.session import new_run_dir, work_dir
 from bulwark.sources import pages as page_io
-from bulwark.sources.tables import Tables
+from bulwark.sources import sinks
+from bulwark.sources.stores import read_store
+from bulwark.sources.tables import Tables, table_path
+from bulwark.streaming.audit_stream import run_audit_history_stream
 
 
 def _run(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> PostureRun:
@@ -298,5 +303,45 @@ def finding_lifecycle(spark, root):
     return insights.finding_lifecycle(Tables(spark, root)["cs_findings"])
 
 
+# Sinks, streams and runs ----------------------------------------------------
+
+def tenant_snapshot_replace(spark, root, store: str | None = None):
+    """Apply every identity-account upload as a tenant snapshot; return the final store."""
+    users = Tables(spark, root)["okta_users"]
+    target = store or new_run_dir(spark, "okta_users_snapshot")
+    sinks.replace_tenant_snapshots(spark, target, users)
+    return read_store(spark, target, users.schema).select(*users.columns)
+
+
+def archive_parquet(spark, root, archive_root: str | None = None):
+    """Archive every sensor-host upload as Parquet under dated tenant folders."""
+    work_dir(spark)
+    target = archive_root or new_run_dir(spark, "archive")
+    return sinks.archive_batches(Tables(spark, root)["cs_hosts"], target, "cs_hosts", "parquet")
+
+
+def archive_json_lines(spark, root, archive_root: str | None = None):
+    """Archive every domain-probe upload as JSON Lines under dated tenant folders."""
+    work_dir(spark)
+    target = archive_root or new_run_dir(spark, "archive")
+    return sinks.archive_batches(Tables(spark, root)["domain_probes"], target, "domain_probes",
+                                 "jsonl")
+
+
+def audit_log_history_stream(spark, root, history_root: str | None = None):
+    """Run the audit-history stream over the landed pages; return the history table."""
+    base = history_root or daily.default_warehouse(spark, root, "audit-stream")
+    return run_audit_history_stream(spark, table_path(root, "landed_pages"),
+                                    f"{base}/history", f"{base}/checkpoint")
+
+
+def daily_posture_run(spark, root):
+    return daily.daily_posture_run(spark, root)
+
+
+def blank_run(spark, root):
+    return daily.blank_run(spark, root)
+
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and value.__module__ == __name__]

@@ -33,16 +33,19 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
-def page_records(pages: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:
+def page_records(pages: DataFrame, sources: Sequence[str] | None = None,
+                 distinct_pages: bool = True) -> DataFrame:
     """One row per JSON-object record, with its page columns.
 
     ``record_index`` is the 0-based position in the page's array, counting
     skipped entries; ``rec`` is the record as a variant.  A page landed twice
-    (same ``page_id``) is read once.
+    (same ``page_id``) is read once unless ``distinct_pages`` is false (for
+    streams, which de-duplicate records instead).
     """
     if sources is not None:
         pages = pages.filter(F.col("source").isin(list(sources)))
-    pages = dedupe(pages, ["page_id"])
+    if distinct_pages:
+        pages = dedupe(pages, ["page_id"])
     exploded = pages.select(
         *PAGE_COLUMNS,
         F.posexplode(_record_array(F.col("body"))).alias("record_index", "rec"))
