@@ -3,7 +3,8 @@
 ``Landing`` exposes the normalised source tables; ``PostureRun`` composes
 controls, enrichment, history, marts and scores on top.  Intermediate
 results with several consumers (the combined control results and the
-enriched results) are persisted once per run.
+enriched results) are written once per run to the shared work folder and
+read back, which also cuts their lineage.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bulwark.operators import catalogue, enrich, history, landed, marts, normalise, scoring
 from bulwark.operators.controls import identity, network, operations, training, vulnerability
+from bulwark.sources.stores import materialize
 from bulwark.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2024, 5, 17)
@@ -136,7 +137,7 @@ class PostureRun:
     @cached_property
     def combined(self) -> DataFrame:
         frames = [fn(self.landing) for fn in CONTROLS.values()]
-        return enrich.combine_results(frames).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(self.spark, enrich.combine_results(frames), "results")
 
     @cached_property
     def catalogue(self) -> DataFrame:
@@ -165,8 +166,8 @@ class PostureRun:
 
     @cached_property
     def excepted(self) -> DataFrame:
-        return (enrich.apply_exceptions(self.attributed, self.exceptions)
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        return materialize(self.spark, enrich.apply_exceptions(self.attributed, self.exceptions),
+                           "enriched")
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -66,6 +66,19 @@ def read_store(spark: SparkSession, path: str, schema: StructType | str,
     return df.select(*schema.fieldNames())
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    Later stages then start from a stored table: their plans stay small, a
+    lost executor recomputes nothing upstream, and the data is computed once.
+    """
+    from bulwark.session import new_run_dir
+
+    path = new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return read_store(spark, path, df.schema).select(*df.columns)
+
+
 def publish_append(spark: SparkSession, store: str, increment: DataFrame,
                    partition_by: Sequence[str] = ()) -> int:
     """Stage ``increment`` completely, then append it to ``store``; return its row count."""
