@@ -22,20 +22,18 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date):
-        return v
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if v is pd.NaT:
-        return None
     try:
         if pd.isna(v):
             return None
