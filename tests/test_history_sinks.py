@@ -82,14 +82,16 @@ def test_tenant_snapshot_laws(spark, sf0001):
             .select(*users.columns))
     assert sorted(map(repr, rows_of_spark(final.select(*users.columns)))) == \
         sorted(map(repr, rows_of_spark(want)))
+    total = final.count()
+    others = final.filter("tenancy <> 'emea'").count()
     # Reapplying the last batches changes nothing.
     sinks.replace_tenant_snapshots(spark, store, users)
-    assert read_store(spark, store, users.schema).count() == final.count()
+    assert read_store(spark, store, users.schema).count() == total
     # An empty batch empties its tenant and leaves the others.
     sinks.replace_tenant_snapshots(spark, store, users.filter("tenancy <> 'emea'"), ["emea"])
     after = read_store(spark, store, users.schema)
     assert after.filter("tenancy = 'emea'").count() == 0
-    assert after.filter("tenancy <> 'emea'").count() == final.filter("tenancy <> 'emea'").count()
+    assert after.filter("tenancy <> 'emea'").count() == others
 
 
 @pytest.mark.parametrize("fmt,table_name", [("parquet", "cs_hosts"), ("jsonl", "domain_probes")])
