@@ -1,9 +1,11 @@
 """Normalisers for the flat landed tables.
 
 Each takes the landed table and returns the typed table the controls read:
-copies dropped, fields renamed and flattened, flags derived.  They are plain
-projections after one de-duplication shuffle, so they stay inside whole-stage
-code generation.
+copies dropped, fields renamed and flattened, flags derived.  Rows are
+flattened to their output columns first and de-duplicated on their key
+afterwards, so a consumer that needs a few columns (and a few fields of a
+nested struct) gets only those read from Parquet: the de-duplication
+aggregate would otherwise keep whole structs alive.
 """
 
 from __future__ import annotations
@@ -29,24 +31,25 @@ OPEN_FINDING_STATUSES = ("open", "reopen")
 
 def ingest_okta_users(users: DataFrame) -> DataFrame:
     """Identity-provider accounts once per upload, blank profile text as NULL."""
-    users = dedupe(users, COPY_KEYS["okta_users"])
-    return users.select(*[nullif_blank(c).alias(c) if c in OKTA_PROFILE_TEXT else F.col(c)
+    flat = users.select(*[nullif_blank(c).alias(c) if c in OKTA_PROFILE_TEXT else F.col(c)
                           for c in users.columns])
+    return dedupe(flat, COPY_KEYS["okta_users"])
 
 
 def ingest_okta_devices(devices: DataFrame) -> DataFrame:
     """Devices with their profile flattened; ``registered`` stays nullable."""
-    d = dedupe(devices, COPY_KEYS["okta_devices"])
-    return d.select(
+    flat = devices.select(
         "tenancy", "upload_timestamp", "id", "status", "created", "lastupdated",
         *[F.col(f"profile.{f}").alias(f"profile_{f}") for f in
           ("display_name", "platform", "manufacturer", "model", "serial_number",
            "os_version", "registered")])
+    return dedupe(flat, COPY_KEYS["okta_devices"])
 
 
 def ingest_okta_device_users(devices: DataFrame) -> DataFrame:
     """One row per device and embedded user, carrying the device id."""
-    d = dedupe(devices, COPY_KEYS["okta_devices"])
+    d = dedupe(devices.select("tenancy", "upload_timestamp", "id", "embedded_users"),
+               COPY_KEYS["okta_devices"])
     u = d.select("tenancy", "upload_timestamp", F.col("id").alias("device_id"),
                  F.explode("embedded_users").alias("u"))
     return u.select(
@@ -62,27 +65,27 @@ def ingest_okta_device_users(devices: DataFrame) -> DataFrame:
 
 def ingest_cs_hosts(hosts: DataFrame) -> DataFrame:
     """Endpoint-sensor hosts with the reduced-functionality text as a flag."""
-    h = dedupe(hosts, COPY_KEYS["cs_hosts"])
     rfm = ~F.lower(F.coalesce(F.col("reduced_functionality_mode"), F.lit(""))).isin(
         list(RFM_OFF_VALUES))
-    return h.select(
+    flat = hosts.select(
         "tenancy", "upload_timestamp", "device_id", F.col("cid").alias("client_id"),
         "hostname", "serial_number", "platform_name", "os_version", "first_seen",
         "last_seen", rfm.alias("reduced_functionality_mode"),
         F.col("status").alias("host_status"), "local_ip")
+    return dedupe(flat, COPY_KEYS["cs_hosts"])
 
 
 def _open_with_cve(findings: DataFrame) -> DataFrame:
-    f = dedupe(findings, COPY_KEYS["cs_findings"])
-    return f.filter(F.col("status").isin(list(OPEN_FINDING_STATUSES))
-                    & F.col("cve.id").isNotNull() & (F.col("cve.id") != ""))
+    """Open findings that name a vulnerability (the filter reaches the scan)."""
+    return findings.filter(F.col("status").isin(list(OPEN_FINDING_STATUSES))
+                           & F.col("cve.id").isNotNull() & (F.col("cve.id") != ""))
 
 
 def ingest_cs_vulnerabilities(findings: DataFrame) -> DataFrame:
     """Open findings that name a vulnerability, with exploit and patch flags."""
     f = _open_with_cve(findings)
     exploit_status = F.coalesce(F.col("cve.exploit_status"), F.lit(0)).cast("long")
-    return f.select(
+    flat = f.select(
         "tenancy", "upload_timestamp", "id", F.col("aid").alias("agent_id"),
         F.col("cid").alias("client_id"), "status", F.col("cve.id").alias("cve_id"),
         F.col("cve.description").alias("description"),
@@ -102,13 +105,15 @@ def ingest_cs_vulnerabilities(findings: DataFrame) -> DataFrame:
         F.coalesce(F.col("cve.exploitability_score"), F.lit(0.0)).alias("exploitability_score"),
         F.coalesce(F.col("cve.impact_score"), F.lit(0.0)).alias("impact_score"),
         F.coalesce(F.col("cve.base_score"), F.lit(0.0)).alias("base_score"))
+    return dedupe(flat, COPY_KEYS["cs_findings"])
 
 
 def ingest_cs_remediation(findings: DataFrame) -> DataFrame:
     """One row per remediation entry of an open finding; text NULLs become ''."""
-    f = _open_with_cve(findings)
-    e = f.select("tenancy", "upload_timestamp", "id",
-                 F.explode("remediation.entities").alias("e"))
+    f = dedupe(_open_with_cve(findings).select(
+        "tenancy", "upload_timestamp", "id", F.col("remediation.entities").alias("entities")),
+        COPY_KEYS["cs_findings"])
+    e = f.select("tenancy", "upload_timestamp", "id", F.explode("entities").alias("e"))
     blank = F.lit("")
     return e.select(
         "tenancy", "upload_timestamp", "id",
@@ -118,9 +123,8 @@ def ingest_cs_remediation(findings: DataFrame) -> DataFrame:
           for c in ("link", "reference", "title", "vendor_url")])
 
 
-# Probe outcome -> test name; a failed request (NULL) is a failed test.
 def ingest_domain_scan_results(probes: DataFrame) -> DataFrame:
-    """Four (domain, test, result) rows per recorded probe."""
+    """Four (domain, test, result) rows per recorded probe; a failed request fails its test."""
     p = dedupe(probes, COPY_KEYS["domain_probes"])
     ok = F.lit(False)
     tests = p.select(
@@ -139,9 +143,8 @@ def ingest_domain_scan_results(probes: DataFrame) -> DataFrame:
 
 def ingest_training_enrollments(enrollments: DataFrame) -> DataFrame:
     """Training enrollments: id 0 and blank emails as NULL, acknowledgement defaulted."""
-    e = dedupe(enrollments, COPY_KEYS["training_enrollments"])
     email = F.col("user_email")
-    return e.select(
+    flat = enrollments.select(
         "tenancy", "upload_timestamp", "enrollment_id", "content_type", "module_name",
         "campaign_name",
         F.when(F.col("user_id") == 0, F.lit(None).cast("long"))
@@ -150,6 +153,7 @@ def ingest_training_enrollments(enrollments: DataFrame) -> DataFrame:
         .otherwise(email).alias("user_email"),
         "enrollment_date", "start_date", "completion_date", "status", "time_spent",
         F.coalesce(F.col("policy_acknowledged"), F.lit(False)).alias("policy_acknowledged"))
+    return dedupe(flat, COPY_KEYS["training_enrollments"])
 
 
 def ingest_phish_recipients(recipients: DataFrame) -> DataFrame:
