@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import weakref
 from collections.abc import Sequence
+from concurrent.futures import Future
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -30,6 +32,7 @@ def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
 
 _SNAPSHOTS: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+_SNAPSHOTS_LOCK = threading.Lock()
 
 
 def latest_per_day(df: DataFrame, ts: str = "upload_timestamp",
@@ -44,14 +47,25 @@ def latest_per_day(df: DataFrame, ts: str = "upload_timestamp",
     The snapshot of one DataFrame object is built once and shared by every
     control that reads it.
     """
-    memo = _SNAPSHOTS.setdefault(df, {})
     key = (ts, tuple(by))
-    if key not in memo:
-        marks = (df.groupBy(*by, F.to_date(ts).alias("_day"))
-                   .agg(F.max(ts).alias(ts))
-                   .select(*by, ts))
-        memo[key] = join_bounded(df, marks, [*by, ts], "left_semi")
-    return memo[key]
+    with _SNAPSHOTS_LOCK:
+        memo = _SNAPSHOTS.setdefault(df, {})
+        owner = key not in memo
+        if owner:
+            memo[key] = Future()
+        pending = memo[key]
+    if owner:
+        try:
+            marks = (df.groupBy(*by, F.to_date(ts).alias("_day"))
+                       .agg(F.max(ts).alias(ts))
+                       .select(*by, ts))
+            pending.set_result(join_bounded(df, marks, [*by, ts], "left_semi"))
+        except BaseException as exc:
+            pending.set_exception(exc)
+            with _SNAPSHOTS_LOCK:
+                memo.pop(key, None)
+            raise
+    return pending.result()
 
 
 def dedupe(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

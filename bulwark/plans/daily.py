@@ -17,17 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulwark.operators import history, insights, scoring
-from bulwark.plans.posture import DEFAULT_AS_OF, Landing, PostureRun
+from bulwark.plans.parallel import run_concurrently
+from bulwark.plans.posture import DEFAULT_AS_OF, LANDING_TABLES, Landing, PostureRun
 from bulwark.session import work_dir
 from bulwark.sources.stores import publish_append, read_store
 from bulwark.sources.tables import Tables
 
-# Normalised tables written by the run: name -> attribute of ``Landing``.
-NORMALISED_TABLES = (
-    "okta_users", "okta_devices", "okta_device_users", "cs_hosts", "cs_vulnerabilities",
-    "cs_remediation", "training_enrollments", "phish_recipients", "domain_scan_results",
-    "entra_users", "entra_signins", "audit_logs", "tenable_assets", "tenable_vulns",
-)
+# Normalised tables written by the run: attributes of ``Landing``.
+NORMALISED_TABLES = LANDING_TABLES
 
 
 @dataclass(frozen=True)
@@ -45,21 +42,30 @@ class Warehouse:
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str,
                    partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and return the stored table (typed even when empty)."""
+    """Overwrite ``path`` with ``df`` and return the stored table (typed even when empty).
+
+    A partitioned write is rebalanced on its partition columns first: each
+    folder then gets a few files of reasonable size, and adaptive execution
+    splits a skewed folder (one tenant's day) over several tasks.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite")
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return read_store(spark, path, df.schema).select(*df.columns)
 
 
 def _store_normalised(spark: SparkSession, landing: Landing, wh: Warehouse) -> Landing:
-    stored = {}
-    for name in NORMALISED_TABLES:
+    def store(name: str) -> DataFrame:
         df = getattr(landing, name)
         dated = df.withColumn("upload_date", F.to_date("upload_timestamp"))
         back = write_and_read(spark, dated, wh.normalised(name), ("tenancy", "upload_date"))
-        stored[name] = back.select(*df.columns)
+        return back.select(*df.columns)
+
+    for name in NORMALISED_TABLES:
+        getattr(landing, name)
+    stored = run_concurrently({name: (lambda name=name: store(name)) for name in NORMALISED_TABLES})
     return Landing(landing.tables, stored)
 
 
@@ -87,10 +93,10 @@ def daily_run(spark: SparkSession, tables: Tables, warehouse: str,
 
     out["ingest_row_counts"] = write_and_read(spark, insights.ingest_row_counts(tables),
                                               wh.table("ingest_row_counts"))
-    combined = write_and_read(spark, run.combined, wh.table("results"), ("upload_date",))
+    combined = write_and_read(spark, run.combined_plan(), wh.table("results"), ("upload_date",))
     run.__dict__["combined"] = combined
     out["results"] = combined
-    excepted = write_and_read(spark, run.excepted, wh.table("enriched"), ("upload_date",))
+    excepted = write_and_read(spark, run.excepted_plan(), wh.table("enriched"), ("upload_date",))
     run.__dict__["excepted"] = excepted
     out["enriched"] = excepted
 
@@ -120,10 +126,12 @@ def daily_run(spark: SparkSession, tables: Tables, warehouse: str,
     out["metric_library_history"] = run.library_history
     out["date_slices"] = write_and_read(spark, run.slices, wh.table("date_slices"))
     run.__dict__["slices"] = out["date_slices"]
-    for name in ("mart_summary", "mart_metric_library", "mart_detail"):
-        out[name] = write_and_read(spark, getattr(run, name), wh.table(name))
-        run.__dict__[name] = out[name]
-    out["mart_framework"] = write_and_read(spark, run.mapping, wh.table("mart_framework"))
+    marts_out = {name: getattr(run, name) for name in
+                 ("mart_summary", "mart_metric_library", "mart_detail")}
+    marts_out["mart_framework"] = run.mapping
+    stored_marts = run_concurrently({name: (lambda name=name, df=df: write_and_read(
+        spark, df, wh.table(name))) for name, df in marts_out.items()})
+    out.update(stored_marts)
     run.__dict__["mapping"] = out["mart_framework"]
     out["score_overview"] = scoring.score_overview(out["mart_summary"],
                                                    out["mart_metric_library"],

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bulwark.operators import catalogue, enrich, history, landed, marts, normalise, scoring
 from bulwark.operators.controls import identity, network, operations, training, vulnerability
+from bulwark.plans.parallel import run_concurrently
 from bulwark.sources.stores import materialize
 from bulwark.sources.tables import Tables
 
@@ -95,6 +96,13 @@ class Landing:
         return landed.ingest_tenable_vulns(self.tables["landed_pages"])
 
 
+# Normalised tables of ``Landing``, by attribute name.
+LANDING_TABLES = (
+    "okta_users", "okta_devices", "okta_device_users", "cs_hosts", "cs_vulnerabilities",
+    "cs_remediation", "training_enrollments", "phish_recipients", "domain_scan_results",
+    "entra_users", "entra_signins", "audit_logs", "tenable_assets", "tenable_vulns",
+)
+
 # Control registry: result name -> function of the normalised inputs.  New
 # controls join the combined results by being added here.
 CONTROLS = {
@@ -134,10 +142,21 @@ class PostureRun:
     def control(self, name: str) -> DataFrame:
         return CONTROLS[name](self.landing)
 
+    def combined_plan(self) -> DataFrame:
+        """The bag union of every control's results, not yet computed.
+
+        Controls are built concurrently: building one runs the size checks
+        of its snapshots, and those small jobs overlap.
+        """
+        for name in LANDING_TABLES:
+            getattr(self.landing, name)
+        frames = run_concurrently({name: (lambda fn=fn: fn(self.landing))
+                                   for name, fn in CONTROLS.items()})
+        return enrich.combine_results([frames[name] for name in CONTROLS])
+
     @cached_property
     def combined(self) -> DataFrame:
-        frames = [fn(self.landing) for fn in CONTROLS.values()]
-        return materialize(self.spark, enrich.combine_results(frames), "results")
+        return materialize(self.spark, self.combined_plan(), "results")
 
     @cached_property
     def catalogue(self) -> DataFrame:
@@ -164,10 +183,12 @@ class PostureRun:
     def attributed(self) -> DataFrame:
         return self.attributed_with_register.drop("_registered_resource")
 
+    def excepted_plan(self) -> DataFrame:
+        return enrich.apply_exceptions(self.attributed, self.exceptions)
+
     @cached_property
     def excepted(self) -> DataFrame:
-        return materialize(self.spark, enrich.apply_exceptions(self.attributed, self.exceptions),
-                           "enriched")
+        return materialize(self.spark, self.excepted_plan(), "enriched")
 
     @cached_property
     def summary(self) -> DataFrame:
