@@ -16,7 +16,8 @@ ORACLES = [
     "ingest_cs_vulnerabilities", "ingest_cs_remediation", "ingest_domain_scan_results",
     "ingest_training_enrollments", "asset_register_clean", "exception_register",
     "metric_library_stamp", "framework_mapping", "phishing_funnel", "finding_lifecycle",
-    "host_coverage_gap",
+    "host_coverage_gap", "ingest_entra_users", "ingest_entra_signins", "ingest_audit_logs",
+    "ingest_tenable_assets", "ingest_tenable_vulns",
 ]
 
 
