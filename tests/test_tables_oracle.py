@@ -29,3 +29,16 @@ def test_matches_sql(spark, name, folder):
     want = duck(root, sql_text("bulwark.operators", name))
     assert len(want) > 0
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("package,name", [
+    ("bulwark.operators", "identity_reconciliation"), ("bulwark.operators", "cross_scanner_hosts"),
+    ("bulwark.operators", "ingest_row_counts"), ("bulwark.operators", "framework_catalogue_audit"),
+    ("bulwark.plans", "tenant_snapshot_replace"), ("bulwark.plans", "audit_log_history"),
+])
+def test_report_matches_sql(spark, package, name, folder):
+    root = os.path.join(data_root(), folder)
+    want = duck(root, sql_text(package, name))
+    assert len(want) > 0
+    assert_same_rows(getattr(queries, name)(spark, root), want)
