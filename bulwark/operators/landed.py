@@ -27,7 +27,8 @@ def _distinct_records(df: DataFrame) -> DataFrame:
     """Drop records repeated within one tenancy and upload.
 
     Records are compared by their canonical JSON text (keys sorted), so key
-    order and spacing do not matter.
+    order and spacing do not matter.  This also drops the records of a page
+    landed twice, so these sources read pages without de-duplicating them.
     """
     return df.dropDuplicates([*STAMP, "_record"]).drop("_record")
 
@@ -46,7 +47,7 @@ ENTRA_USER_TEXT = {
 
 def ingest_entra_users(pages: DataFrame) -> DataFrame:
     """Directory users; ``account_enabled`` is true only for JSON ``true``."""
-    r = page_records(pages, ["entra_users"])
+    r = page_records(pages, ["entra_users"], distinct_pages=False)
     phones = F.try_variant_get(_rec(), "$.businessPhones", "variant")
     cols = [_get(f"$.{field}").alias(name) for name, field in ENTRA_USER_TEXT.items()]
     cols += [
@@ -88,13 +89,17 @@ def audit_log_records(pages: DataFrame, distinct_pages: bool = True) -> DataFram
 
 
 def ingest_audit_logs(pages: DataFrame) -> DataFrame:
-    """Directory audit events, one per tenancy, upload and event id."""
-    return audit_log_records(pages).dropDuplicates([*STAMP, "id"])
+    """Directory audit events, one per tenancy, upload and event id.
+
+    A page landed twice repeats its events within the same upload, so the
+    per-event de-duplication covers it without a separate pass over pages.
+    """
+    return audit_log_records(pages, distinct_pages=False).dropDuplicates([*STAMP, "id"])
 
 
 def ingest_tenable_assets(pages: DataFrame) -> DataFrame:
     """Scanner assets with the first element of each list field."""
-    r = page_records(pages, ["tenable_assets"])
+    r = page_records(pages, ["tenable_assets"], distinct_pages=False)
     cols = [
         _get("$.id").alias("id"),
         json_is_true(_rec(), "$.has_agent").alias("has_agent"),
@@ -112,7 +117,7 @@ def ingest_tenable_assets(pages: DataFrame) -> DataFrame:
 
 def ingest_tenable_vulns(pages: DataFrame) -> DataFrame:
     """Scanner findings with CPE list as JSON text and defaulted flags."""
-    r = page_records(pages, ["tenable_vulns"])
+    r = page_records(pages, ["tenable_vulns"], distinct_pages=False)
     cols = [
         _get("$.asset.uuid").alias("asset_uuid"),
         _get("$.asset.hostname").alias("asset_hostname"),

@@ -39,8 +39,9 @@ def page_records(pages: DataFrame, sources: Sequence[str] | None = None,
 
     ``record_index`` is the 0-based position in the page's array, counting
     skipped entries; ``rec`` is the record as a variant.  A page landed twice
-    (same ``page_id``) is read once unless ``distinct_pages`` is false (for
-    streams, which de-duplicate records instead).
+    (same ``page_id``) is read once unless ``distinct_pages`` is false: callers
+    that drop repeated records of an upload anyway (and streams) skip that
+    extra shuffle of whole page bodies.
     """
     if sources is not None:
         pages = pages.filter(F.col("source").isin(list(sources)))
