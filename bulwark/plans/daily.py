@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulwark.operators import history, insights, scoring
+from bulwark.operators import catalogue, history, insights, scoring
 from bulwark.plans.parallel import run_concurrently
 from bulwark.plans.posture import DEFAULT_AS_OF, LANDING_TABLES, Landing, PostureRun
 from bulwark.session import work_dir
+from bulwark.sources.pages import unreadable_pages
 from bulwark.sources.stores import publish_append, read_store
 from bulwark.sources.tables import Tables
 
@@ -93,6 +94,13 @@ def daily_run(spark: SparkSession, tables: Tables, warehouse: str,
 
     out["ingest_row_counts"] = write_and_read(spark, insights.ingest_row_counts(tables),
                                               wh.table("ingest_row_counts"))
+    # Quarantine: page bodies that hold no readable records, and register keys
+    # listed more than once (left out of attribution), kept for review.
+    out["quarantined_pages"] = write_and_read(
+        spark, unreadable_pages(tables["landed_pages"]), wh.table("quarantine/pages"))
+    out["register_duplicates"] = write_and_read(
+        spark, catalogue.asset_register_duplicates(tables["asset_register"]),
+        wh.table("quarantine/asset_register"))
     combined = write_and_read(spark, run.combined_plan(), wh.table("results"), ("upload_date",))
     run.__dict__["combined"] = combined
     out["results"] = combined

@@ -140,6 +140,9 @@ def test_daily_run_is_idempotent_and_blank_run_is_typed(spark, sf0001):
     scores = sorted(map(repr, rows_of_spark(first["score_overview"])))
     counts = {k: first[k].count() for k in ("summary_history", "metric_library_history",
                                             "audit_history")}
+    duplicates = first["register_duplicates"]
+    assert duplicates.groupBy("resource_type", "resource").count().filter("count < 2").count() == 0
+    assert first["quarantined_pages"].columns[-1] == "body"
     second = daily.daily_run(spark, Tables(spark, sf0001), wh)
     assert sorted(map(repr, rows_of_spark(second["score_overview"]))) == scores and scores
     assert {k: second[k].count() for k in counts} == counts
