@@ -112,3 +112,25 @@ def apply_exceptions_legacy(attributed_with_register: DataFrame,
          .agg(F.max("expiry_date").alias("_expiry")))
     j = join_bounded(attributed_with_register, e, ["metric_id", "_registered_resource"], "left")
     return _excepted(j, "_expiry").select(*LEGACY_EXCEPTED_COLUMNS)
+
+
+def exception_expiry_report(exceptions: DataFrame, current: DataFrame, as_of,
+                            within_days: int = 90) -> DataFrame:
+    """Exceptions still valid on ``as_of`` that end within ``within_days``.
+
+    ``exceptions`` is the exception register; ``current`` the detail mart
+    (each resource's current result).  ``excepted_results`` counts the
+    current results the exception forces to pass, so owners see what will
+    turn red when it lapses.
+    """
+    day = F.lit(as_of).cast("date")
+    ending = exceptions.filter((F.col("expiry_date") >= day)
+                               & (F.datediff(F.col("expiry_date"), day) <= within_days))
+    hits = (current.filter(F.col("detail").startswith("Exception approved until "))
+            .groupBy("metric_id", F.upper("resource").alias("resource"))
+            .agg(F.count(F.lit(1)).alias("excepted_results")))
+    j = join_bounded(ending, hits, ["metric_id", "resource"], "left")
+    return j.select("metric_id", "resource", "expiry_date",
+                    F.datediff(F.col("expiry_date"), day).cast("long").alias("days_left"),
+                    F.coalesce(F.col("excepted_results"), F.lit(0)).cast("long")
+                    .alias("excepted_results"))

@@ -98,6 +98,12 @@ def score_by_business_unit(summary: DataFrame, library: DataFrame, mapping: Data
     return weighted_scores(rows, ["business_unit"])
 
 
+def score_by_team(summary: DataFrame, library: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Latest executive score per team (the ownership level below business unit)."""
+    rows = scoring_rows(summary, library, mapping, "in_executive", True)
+    return weighted_scores(rows, ["team"])
+
+
 def score_by_framework_domain(summary: DataFrame, library: DataFrame,
                               mapping: DataFrame) -> DataFrame:
     """Latest executive score per framework domain; a metric counts once per domain."""

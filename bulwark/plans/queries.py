@@ -249,6 +249,16 @@ def score_by_framework_domain(spark, root):
     return scoring.score_by_framework_domain(r.mart_summary, r.mart_metric_library, r.mapping)
 
 
+def score_by_team(spark, root):
+    r = _run(spark, root)
+    return scoring.score_by_team(r.mart_summary, r.mart_metric_library, r.mapping)
+
+
+def exception_expiry_report(spark, root, within_days: int = 90):
+    r = _run(spark, root)
+    return enrich.exception_expiry_report(r.exceptions, r.mart_detail, r.as_of, within_days)
+
+
 def metric_scorecard(spark, root):
     r = _run(spark, root)
     return scoring.metric_scorecard(r.mart_summary, r.mart_metric_library, r.mapping)
