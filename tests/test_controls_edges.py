@@ -219,3 +219,41 @@ def test_devices_managed_joins_within_day_and_tenant(spark):
     assert set(r) == {"one@x", "two"}
     assert r["one@x"]["compliance"] == 1.0 and r["one@x"]["detail"] == "MACOS Apple"
     assert r["two"]["compliance"] == 0.0 and r["two"]["detail"].startswith("unknown")
+
+
+def test_vm_publication_grace_on_both_scanners(spark):
+    import json
+
+    from bulwark.operators import landed
+
+    hosts = table(spark, "cs_hosts", [{"device_id": "h1", "serial_number": "S1",
+                                       "last_seen": days_before(1)}])
+    fresh = _finding("f1", "h1", 90, "O", "Update Apple Mac OS to version 14.2")
+    fresh["cve"]["published_date"] = days_before(5).strftime("%Y-%m-%dT%H:%M:%SZ")
+    findings = table(spark, "cs_findings", [fresh])
+    h = normalise.ingest_cs_hosts(hosts)
+    v = normalise.ingest_cs_vulnerabilities(findings)
+    rem = normalise.ingest_cs_remediation(findings)
+
+    def vm01(**kw):
+        out = vulnerability.vm_host_controls_cs(h, v, rem, **kw).filter("metric_id = 'VM01'")
+        return out.first()["compliance"]
+
+    assert vm01() == 0.0
+    assert vm01(published_days=10) == 1.0
+    assert vm01(published_days=3) == 0.0
+
+    asset = [{"id": "a1", "hostnames": ["h1"], "last_seen": days_before(1).isoformat() + "Z"}]
+    vuln = [{"asset": {"uuid": "a1"}, "state": "OPEN",
+             "plugin": {"id": 1, "cpe": ["cpe:/o:x"], "has_patch": True, "exploit_available": True,
+                        "published_date": days_before(5).isoformat() + "Z"}}]
+    pages = table(spark, "landed_pages", [
+        {"page_id": 1, "source": "tenable_assets", "page_no": 1, "body": json.dumps(asset)},
+        {"page_id": 2, "source": "tenable_vulns", "page_no": 1, "body": json.dumps(vuln)}])
+    assets, vulns = landed.ingest_tenable_assets(pages), landed.ingest_tenable_vulns(pages)
+
+    def tenable_vm01(**kw):
+        out = vulnerability.vm_host_controls_tenable(assets, vulns, **kw).filter("metric_id = 'VM01'")
+        return out.first()["compliance"]
+
+    assert tenable_vm01() == 0.0 and tenable_vm01(published_days=10) == 1.0
