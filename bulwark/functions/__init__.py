@@ -5,5 +5,5 @@ from bulwark.functions.columns import (
     nullif_blank,
 )
 from bulwark.functions.frames import (
-    latest_per_day, dedupe, join_bounded, unpivot_flags,
+    latest_per_day, dedupe, join_bounded,
 )

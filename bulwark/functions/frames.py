@@ -77,9 +77,3 @@ def dedupe(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     aggregate before the shuffle, so a heavily repeated row costs no skew.
     """
     return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()
-
-
-def unpivot_flags(df: DataFrame, ids: Sequence[str], values: Sequence[str],
-                  name: str, value: str) -> DataFrame:
-    """Turn the ``values`` columns into rows of (``name``, ``value``)."""
-    return df.unpivot(list(ids), list(values), name, value)

@@ -119,12 +119,6 @@ def audit_events_replayed(events: DataFrame, stored: DataFrame | None = None) ->
     return j.filter(keep).select(*AUDIT_COLUMNS)
 
 
-def audit_events_increment(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Events of new uploads past the stored per-tenant event-time mark."""
-    fresh = events.filter(F.col("activity_date_time").isNotNull())
-    return rows_past_marks(stored, fresh, ["tenancy"], "activity_date_time").select(*AUDIT_COLUMNS)
-
-
 def date_slices(summary: DataFrame, as_of: dt.date, slices: int = SLICE_COUNT,
                 horizon_days: int = SLICE_HORIZON_DAYS) -> DataFrame:
     """At most ``slices`` evenly spread history dates of the last year.

@@ -14,11 +14,6 @@ ARCHIVE_DDL = "tenancy STRING, upload_timestamp TIMESTAMP_NTZ, path STRING, row_
 _TASK_DDL = "tenancy STRING, upload_timestamp TIMESTAMP_NTZ, path STRING, rows BIGINT"
 
 
-def batch_folder(root: str, tag: str, tenancy: str, upload) -> str:
-    """``ROOT/TAG/YYYY/MM/DD/TENANCY`` for an upload's UTC date."""
-    return f"{root.rstrip('/')}/{tag}/{upload:%Y/%m/%d}/{tenancy}"
-
-
 def _archive_task(root: str, tag: str, fmt: str):
     """Per-task writer: one file per batch held by the task.
 
