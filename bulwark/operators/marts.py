@@ -25,6 +25,11 @@ REMEDIATION_FIXED_PREFIX = "Update Apple Mac OS"
 REMEDIATION_SEPARATORS = ("to version", "to a version")
 
 
+def _slice_dates(slices: DataFrame) -> DataFrame:
+    """The slice dates, broadcast: at most one row per slice bucket by construction."""
+    return F.broadcast(slices.select("upload_date").distinct())
+
+
 def mart_summary(summary: DataFrame, slices: DataFrame) -> DataFrame:
     """History rows on slice dates, keyed by metric and date, newest rows flagged.
 
@@ -32,8 +37,7 @@ def mart_summary(summary: DataFrame, slices: DataFrame) -> DataFrame:
     all history, not only slice dates.
     """
     newest = summary.groupBy("metric_id", "tenancy").agg(F.max("upload_date").alias("_newest"))
-    on_slices = join_bounded(summary, slices.select("upload_date").distinct(),
-                             ["upload_date"], "left_semi")
+    on_slices = summary.join(_slice_dates(slices), ["upload_date"], "left_semi")
     j = join_bounded(on_slices, newest, ["metric_id", "tenancy"], "left")
     return j.select(surrogate_key("metric_id", "upload_date")
                     .alias("unique_sk_metric_id_upload_date"),
@@ -44,8 +48,7 @@ def mart_summary(summary: DataFrame, slices: DataFrame) -> DataFrame:
 
 def mart_metric_library(history: DataFrame, slices: DataFrame, current: DataFrame) -> DataFrame:
     """Thresholds as of every slice date, with the current title where catalogued."""
-    h = join_bounded(history, slices.select("upload_date").distinct(), ["upload_date"],
-                     "left_semi")
+    h = history.join(_slice_dates(slices), ["upload_date"], "left_semi")
     titles = current.select("metric_id", F.col("title").alias("_current_title"))
     j = join_bounded(h, titles, ["metric_id"], "left")
     newest = F.max("upload_date").over(Window.partitionBy("metric_id"))

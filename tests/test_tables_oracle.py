@@ -42,3 +42,16 @@ def test_report_matches_sql(spark, package, name, folder):
     want = duck(root, sql_text(package, name))
     assert len(want) > 0
     assert_same_rows(getattr(queries, name)(spark, root), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_copy_keys_identify_rows(folder):
+    """Key de-duplication relies on rows equal on their key columns being copies."""
+    from bulwark.sources.schemas import COPY_KEYS
+
+    root = os.path.join(data_root(), folder)
+    for name, keys in COPY_KEYS.items():
+        cols = ", ".join(keys)
+        got = duck(root, f"SELECT (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {name})) AS k, "
+                         f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS r")
+        assert got["k"][0] == got["r"][0], name
