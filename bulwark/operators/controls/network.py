@@ -28,10 +28,10 @@ def ns01_insecure_ports(scan_results: DataFrame) -> DataFrame:
     redirecting = p80.eqNullSafe(True) & red.eqNullSafe(True)
     closed = p80.eqNullSafe(False)
     compliance = F.when(closed | redirecting, F.lit(1.0)).otherwise(F.lit(0.0))
-    detail = (F.when(p80.isNull(), F.lit("Unexpected probe result"))
+    detail = (F.when(p80.isNull(), F.lit("Probe result unexpected"))
               .when(closed, F.lit("Port 80 closed"))
-              .when(redirecting, F.lit("Port 80 redirects to HTTPS"))
-              .otherwise(F.lit("Port 80 open without HTTPS redirect")))
+              .when(redirecting, F.lit("Port 80 redirecting to HTTPS"))
+              .otherwise(F.lit("Port 80 open and not redirecting to HTTPS")))
     return result(t, "NS01", F.col("domain"), compliance, detail)
 
 
@@ -40,7 +40,7 @@ def ns02_valid_tls(scan_results: DataFrame) -> DataFrame:
     t = _tests_per_domain(scan_results).filter(F.col("p443").eqNullSafe(True))
     tls = F.col("tls")
     compliance = F.when(tls.eqNullSafe(True), F.lit(1.0)).otherwise(F.lit(0.0))
-    detail = (F.when(tls.isNull(), F.lit("Unexpected probe result"))
-              .when(tls, F.lit("Valid TLS certificate"))
-              .otherwise(F.lit("Invalid TLS certificate")))
+    detail = (F.when(tls.isNull(), F.lit("Probe result unexpected"))
+              .when(tls, F.lit("Certificate valid"))
+              .otherwise(F.lit("Certificate invalid")))
     return result(t, "NS02", F.col("domain"), compliance, detail)

@@ -13,6 +13,6 @@ t AS (
 SELECT tenancy, 'NS01' AS metric_id, domain AS resource, upload_timestamp,
        CAST(CASE WHEN NOT p80 OR (p80 AND red) THEN 1 ELSE 0 END AS DOUBLE) AS compliance,
        CASE WHEN NOT p80 THEN 'Port 80 closed'
-            WHEN red THEN 'Port 80 redirects to HTTPS'
-            ELSE 'Port 80 open without HTTPS redirect' END AS detail
+            WHEN red THEN 'Port 80 redirecting to HTTPS'
+            ELSE 'Port 80 open and not redirecting to HTTPS' END AS detail
 FROM t

@@ -6,7 +6,7 @@ WITH probes AS (
 )
 SELECT tenancy, 'NS02' AS metric_id, domain AS resource, upload_timestamp,
        CAST(CASE WHEN verified_https_status = 200 THEN 1 ELSE 0 END AS DOUBLE) AS compliance,
-       CASE WHEN verified_https_status = 200 THEN 'Valid TLS certificate'
-            ELSE 'Invalid TLS certificate' END AS detail
+       CASE WHEN verified_https_status = 200 THEN 'Certificate valid'
+            ELSE 'Certificate invalid' END AS detail
 FROM probes
 WHERE domain IS NOT NULL AND https_status = 200

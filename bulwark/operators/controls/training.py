@@ -33,9 +33,9 @@ def us01_training_recent(users: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Every active account passed awareness training within the last year."""
     j = _accounts_with_last_pass(users, enrollments)
     recent = day_age("last_pass") < TRAINING_DAYS
-    detail = (F.when(F.col("last_pass").isNull(), F.lit("No passed training"))
-              .when(recent, F.concat(F.lit("Training passed "), iso_date("last_pass")))
-              .otherwise(F.concat(F.lit("Training out of date, last passed "),
+    detail = (F.when(F.col("last_pass").isNull(), F.lit("Training never passed"))
+              .when(recent, F.concat(F.lit("Training recent, passed "), iso_date("last_pass")))
+              .otherwise(F.concat(F.lit("Training stale, last passed "),
                                   iso_date("last_pass"))))
     return result(j, "US01", F.col("profile_login"), passed(recent), detail)
 
@@ -45,7 +45,7 @@ def us02_training_ever(users: DataFrame, enrollments: DataFrame) -> DataFrame:
     j = _accounts_with_last_pass(users, enrollments)
     ever = F.col("last_pass").isNotNull()
     detail = (F.when(ever, F.concat(F.lit("Training passed "), iso_date("last_pass")))
-              .otherwise(F.lit("No passed training")))
+              .otherwise(F.lit("Training never passed")))
     return result(j, "US02", F.col("profile_login"), passed(ever), detail)
 
 

@@ -24,7 +24,7 @@ j AS (
 )
 SELECT tenancy, 'US01' AS metric_id, profile_login AS resource, upload_timestamp,
        CAST(CASE WHEN age < 365 THEN 1 ELSE 0 END AS DOUBLE) AS compliance,
-       CASE WHEN last_pass IS NULL THEN 'No passed training'
-            WHEN age < 365 THEN 'Training passed ' || strftime(last_pass, '%Y-%m-%d')
-            ELSE 'Training out of date, last passed ' || strftime(last_pass, '%Y-%m-%d') END AS detail
+       CASE WHEN last_pass IS NULL THEN 'Training never passed'
+            WHEN age < 365 THEN 'Training recent, passed ' || strftime(last_pass, '%Y-%m-%d')
+            ELSE 'Training stale, last passed ' || strftime(last_pass, '%Y-%m-%d') END AS detail
 FROM j

@@ -16,7 +16,7 @@ passes AS (
 SELECT acc.tenancy, 'US02' AS metric_id, acc.profile_login AS resource, acc.upload_timestamp,
        CAST(CASE WHEN p.last_pass IS NOT NULL THEN 1 ELSE 0 END AS DOUBLE) AS compliance,
        CASE WHEN p.last_pass IS NOT NULL THEN 'Training passed ' || strftime(p.last_pass, '%Y-%m-%d')
-            ELSE 'No passed training' END AS detail
+            ELSE 'Training never passed' END AS detail
 FROM acc LEFT JOIN passes p
   ON p.day = CAST(acc.upload_timestamp AS DATE) AND p.email = acc.profile_login
 WHERE acc.status = 'ACTIVE' AND NULLIF(acc.profile_login, '') IS NOT NULL

@@ -115,7 +115,7 @@ def test_training_is_pooled_and_case_sensitive(spark):
     recent = by_resource(training.us01_training_recent(u, e))
     ever = by_resource(training.us02_training_ever(u, e))
     assert recent["a@x"]["compliance"] == 1.0
-    assert recent["B@x"]["compliance"] == 0.0 and recent["B@x"]["detail"] == "No passed training"
+    assert recent["B@x"]["compliance"] == 0.0 and recent["B@x"]["detail"] == "Training never passed"
     assert recent["c@x"]["compliance"] == 0.0 and ever["c@x"]["compliance"] == 1.0
 
 
