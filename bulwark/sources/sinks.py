@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,12 @@ ARCHIVE_DDL = "tenancy STRING, upload_timestamp TIMESTAMP_NTZ, path STRING, row_
 _TASK_DDL = "tenancy STRING, upload_timestamp TIMESTAMP_NTZ, path STRING, rows BIGINT"
 
 
-def _archive_task(root: str, tag: str, fmt: str):
+# Folder of one batch below the archive root; tokens are replaced per batch
+# ($YYYY $MM $DD of the upload's UTC date, $TENANCY, $TAG) or per run ($UUID).
+DEFAULT_ARCHIVE_TEMPLATE = "$TAG/$YYYY/$MM/$DD/$TENANCY"
+
+
+def _archive_task(root: str, tag: str, fmt: str, template: str, run_id: str):
     """Per-task writer: one file per batch held by the task.
 
     File names carry the upload time and the task's partition, so batches of
@@ -47,7 +53,11 @@ def _archive_task(root: str, tag: str, fmt: str):
                     rows = table.filter(mask)
                     key = (tenancy, upload)
                     if key not in open_files:
-                        folder = f"{base.rstrip('/')}/{tag}/{upload:%Y/%m/%d}/{tenancy}"
+                        relative = (template.replace("$YYYY", f"{upload:%Y}")
+                                    .replace("$MM", f"{upload:%m}").replace("$DD", f"{upload:%d}")
+                                    .replace("$TENANCY", tenancy).replace("$TAG", tag)
+                                    .replace("$UUID", run_id))
+                        folder = f"{base.rstrip('/')}/{relative.strip('/')}"
                         fs.create_dir(folder, recursive=True)
                         name = f"{upload:%Y%m%dT%H%M%S%f}-part-{part:05d}"
                         ext = "parquet" if fmt == "parquet" else "jsonl"
@@ -81,9 +91,14 @@ def _archive_task(root: str, tag: str, fmt: str):
     return write
 
 
-def archive_batches(df: DataFrame, root: str, tag: str, fmt: str = "parquet") -> DataFrame:
+def archive_batches(df: DataFrame, root: str, tag: str, fmt: str = "parquet",
+                    template: str = DEFAULT_ARCHIVE_TEMPLATE) -> DataFrame:
     """Archive every (tenancy, upload) batch of ``df`` under its dated folder.
 
+    ``template`` names the folder below ``root`` (see
+    ``DEFAULT_ARCHIVE_TEMPLATE`` for its tokens); ``$UUID`` is one id for the
+    whole call.
+
     ``fmt`` is ``parquet`` or ``jsonl`` (one JSON object per line, timestamps
     as ISO-8601 text, rendered by Spark before the write).  The write runs
     once, in the tasks that already hold the rows: no shuffle, and a batch
@@ -97,7 +112,8 @@ def archive_batches(df: DataFrame, root: str, tag: str, fmt: str = "parquet") ->
         payload = df
     else:
         raise ValueError(f"unknown archive format {fmt!r}")
-    per_task = payload.mapInArrow(_archive_task(root, tag, fmt), _TASK_DDL)
+    run_id = uuid.uuid4().hex
+    per_task = payload.mapInArrow(_archive_task(root, tag, fmt, template, run_id), _TASK_DDL)
     summary = (per_task.groupBy(*BATCH_KEY, "path")
                .agg(F.sum("rows").cast("long").alias("row_count")))
     return summary.checkpoint(eager=True)

@@ -150,3 +150,16 @@ def test_daily_run_is_idempotent_and_blank_run_is_typed(spark, sf0001):
     for name in ("results", "enriched", "summary_history", "mart_detail", "score_overview"):
         assert blank[name].count() == 0, name
     assert blank["mart_detail"].columns[-1] == "remediation"
+
+
+def test_archive_path_template(spark, sf0001):
+    df = read_table(spark, sf0001, "cs_hosts")
+    root = new_run_dir(spark, "test-archive-template")
+    out = sinks.archive_batches(df, root, "cs_hosts", "parquet",
+                                template="$TENANCY/$TAG-$YYYY$MM$DD/$UUID").collect()
+    run_ids = {r["path"].rsplit("/", 1)[1] for r in out}
+    assert len(run_ids) == 1
+    for r in out:
+        assert r["path"].startswith(
+            f"{root}/{r['tenancy']}/cs_hosts-{r['upload_timestamp']:%Y%m%d}/")
+    assert sum(r["row_count"] for r in out) == df.count()
