@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bulwark.llm.secret_scan import find_secrets, span_digest
 from bulwark.llm.text_dedup import link_texts
+from bulwark.llm.token_counts import count_tokens
+from bulwark.llm.url_rules import judge_urls
 from bulwark.llm.vector_dedup import link_vectors
+from bulwark.session import new_run_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -20,3 +26,25 @@ def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def text_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near copies among all documents: texts that share 85 % of their three-word shingles."""
     return link_texts(spark, _table(spark, root, "documents"), shingle_words=3, percent=85)
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document under the byte-level vocabulary of 50,257 tokens.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.  The
+    counts are cached in a new folder; pass a lasting one to ``count_tokens``
+    to reuse them.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return count_tokens(spark, _table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json",
+                        new_run_dir(spark, "token-counts"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return judge_urls(spark, _table(spark, root, "pages"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    return span_digest(find_secrets(spark, _table(spark, root, "documents")))
