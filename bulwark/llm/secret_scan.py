@@ -30,15 +30,17 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 OUTSIDE, BEGIN, INSIDE = range(3)
 LENGTHS = np.array([6, 12, 20, 32])
 NAMES_SECRET = re.compile(r"pass|pwd|secret|token|key|credential|auth", re.IGNORECASE)
-SHAPES = 9
+SHAPES, MIXED = 9, 7
 CLASSES = SHAPES * (len(LENGTHS) + 1) + 1  # the last stands for the text's ends
 TECHNICAL = np.array([0.01, 0.05, 0.2])
-MEMO_WORDS = 500_000
+MEMO_WORDS = 1_000_000
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every match of the fixed patterns, leftmost first per kind."""
-    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = []
+    if "=" in text or ":" in text:
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(found)
@@ -47,25 +49,21 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def word_class(word: str) -> int:
     """Shape and length of a token as one number."""
     core = word.strip("\"'`,;()[]{}<>.!?#*%&$|")
-    digits = sum(map(str.isdigit, core))
-    if not core:
-        shape = 0
-    elif core in ("=", ":", "=>", ":="):
-        shape = 1
-    elif NAMES_SECRET.search(core) and len(core) < 24 and not digits:
-        shape = 2
-    elif not digits and (core.isalpha() and (core.islower() or core.istitle() or core.isupper())):
-        shape = 3
+    if core.isalpha():
+        regular = core.islower() or core.istitle() or core.isupper()
+        shape = 2 if len(core) < 24 and NAMES_SECRET.search(core) else 3 if regular else 8
+    elif not core or core in ("=", ":", "=>", ":="):
+        shape = 1 if core else 0
     elif core.isdigit():
         shape = 4
-    elif "@" in core or re.fullmatch(r"[\d.:()+-]+", core) or "://" in core:
+    elif "@" in core or "://" in core or re.fullmatch(r"[\d.:()+-]+", core):
         shape = 5
     elif re.fullmatch(r"[0-9a-fA-F]+", core):
         shape = 6
-    elif digits and re.fullmatch(r"[\w+/=.-]+", core, re.ASCII):
-        shape = 7
+    elif any(map(str.isdigit, core)):
+        shape = MIXED if re.fullmatch(r"[\w+/=.-]+", core, re.ASCII) else 8
     else:
-        shape = 8
+        shape = 2 if len(core) < 24 and NAMES_SECRET.search(core) else 8
     return shape * (len(LENGTHS) + 1) + int(np.searchsorted(LENGTHS, len(core), "right"))
 
 
@@ -95,13 +93,14 @@ class RandomField:
 
     OFFSETS = (0, -1, -2, 1)
 
-    def scores(self, classes: np.ndarray, level: int) -> np.ndarray:
-        """Score of every tag at every token."""
-        padded = np.pad(classes, 2, constant_values=CLASSES - 1)
-        total = np.tile(self.level[level], (len(classes), 1))
-        for weights, offset in zip(self.near, self.OFFSETS):
-            total += weights[padded[2 + offset:2 + offset + len(classes)]]
-        return total
+    def __post_init__(self):
+        self.lead = [_lead(weights) for weights in (*self.near, self.level)]
+
+    def scores(self, padded: np.ndarray, level: int) -> np.ndarray:
+        """Score of every tag at every token but the two at either end."""
+        width = len(padded) - 4
+        return self.level[level] + sum(weights[padded[2 + offset:2 + offset + width]]
+                                       for weights, offset in zip(self.near, self.OFFSETS))
 
     def decode(self, classes: np.ndarray, level: int) -> np.ndarray:
         """The best sequence of tags (Viterbi).
@@ -110,18 +109,20 @@ class RandomField:
         for "outside" leads by more than that is outside in the best sequence;
         only the stretches between such tokens need the recursion.
         """
-        score = self.scores(classes, level)
-        lead = score[:, OUTSIDE] - score[:, 1:].max(axis=1)
+        padded = np.pad(classes, 2, constant_values=CLASSES - 1)
+        lead = self.lead[-1][level] + sum(of[padded[2 + offset:2 + offset + len(classes)]]
+                                          for of, offset in zip(self.lead, self.OFFSETS))
         unsure = np.flatnonzero(lead <= 2 * np.ptp(self.steps))
         tags = np.zeros(len(classes), np.int8)
         for run in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1) if len(unsure) else []:
             before, after = run[0] > 0, run[-1] + 1 < len(classes)
-            best = score[run[0]] + (self.steps[OUTSIDE] if before else 0)
+            score = self.scores(padded[run[0]:run[-1] + 5], level)
+            best = score[0] + (self.steps[OUTSIDE] if before else 0)
             back = []
-            for at in run[1:]:
+            for own in score[1:]:
                 ways = best[:, None] + self.steps
                 back.append(ways.argmax(axis=0))
-                best = ways.max(axis=0) + score[at]
+                best = ways.max(axis=0) + own
             tag = int((best + (self.steps[:, OUTSIDE] if after else 0)).argmax())
             for at, choice in zip(run[::-1], [*back[::-1], None]):
                 tags[at] = tag
@@ -129,7 +130,12 @@ class RandomField:
         return tags
 
 
-def fit(windows: np.ndarray, levels: np.ndarray, tags: np.ndarray, rounds: int = 150, rate: float = 0.5) -> RandomField:
+def _lead(weights: np.ndarray) -> np.ndarray:
+    """By how much "outside" leads the better of the other tags at least."""
+    return weights[:, OUTSIDE] - weights[:, 1:].max(axis=1)
+
+
+def fit(windows: np.ndarray, levels: np.ndarray, tags: np.ndarray, rounds: int = 60, rate: float = 0.5) -> RandomField:
     """Maximum likelihood by gradient ascent on equally long windows of tokens.
 
     ``windows`` has two more classes at either end than ``tags``.
@@ -164,6 +170,13 @@ def fit(windows: np.ndarray, levels: np.ndarray, tags: np.ndarray, rounds: int =
 WINDOW = 12
 
 
+def _in_prose(classes: np.ndarray, tags: np.ndarray, length: int) -> np.ndarray:
+    """The same place with a secret of mixed letters and digits, and a plain word for the sign before it."""
+    steps = len(LENGTHS) + 1
+    plain = np.where(classes // steps == 1, 3 * steps, classes)
+    return np.where(tags > 0, MIXED * steps + length, plain)
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of token classes and tags around base spans, and one from each text's middle."""
     memo = WordClasses()
@@ -184,7 +197,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             padded, level = np.pad(classes, 2, constant_values=CLASSES - 1), technical_level(classes)
             for at in {len(words) // 2, *np.flatnonzero(tags == BEGIN)[:8].tolist()}:
                 at = min(max(0, at - WINDOW // 2), len(words) - WINDOW)
-                out.append((padded[at:at + WINDOW + 4], tags[at:at + WINDOW], level))
+                near, own = padded[at:at + WINDOW + 4], tags[at:at + WINDOW]
+                out.append((near, own, level))
+                if own.any():
+                    out += [(_in_prose(near, np.pad(own, 2), length), own, level) for length in (2, 3, 4)]
         if out:
             yield pa.RecordBatch.from_arrays([pa.array([x.tolist() for x in c]) if i < 2 else pa.array(c, pa.int64())
                                               for i, c in enumerate(zip(*out))], ["classes", "tags", "level"])
@@ -202,7 +218,7 @@ def learn(docs: DataFrame, id_col: str, text_col: str, sample_rows: int) -> Rand
 
 
 def find_secrets(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 sample_rows: int = 4000) -> DataFrame:
+                 sample_rows: int = 2000) -> DataFrame:
     """Find the secrets of every text.
 
     Returns one row per input row: ``id_col`` and ``spans``, an array of
