@@ -30,7 +30,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 OUTSIDE, BEGIN, INSIDE = range(3)
 LENGTHS = np.array([6, 12, 20, 32])
 NAMES_SECRET = re.compile(r"pass|pwd|secret|token|key|credential|auth", re.IGNORECASE)
-SHAPES, MIXED = 9, 7
+SHAPES, PLAIN, MIXED = 9, 3, 7
 CLASSES = SHAPES * (len(LENGTHS) + 1) + 1  # the last stands for the text's ends
 TECHNICAL = np.array([0.01, 0.05, 0.2])
 MEMO_WORDS = 1_000_000
@@ -51,7 +51,7 @@ def word_class(word: str) -> int:
     core = word.strip("\"'`,;()[]{}<>.!?#*%&$|")
     if core.isalpha():
         regular = core.islower() or core.istitle() or core.isupper()
-        shape = 2 if len(core) < 24 and NAMES_SECRET.search(core) else 3 if regular else 8
+        shape = 2 if len(core) < 24 and NAMES_SECRET.search(core) else PLAIN if regular else 8
     elif not core or core in ("=", ":", "=>", ":="):
         shape = 1 if core else 0
     elif core.isdigit():
@@ -64,6 +64,8 @@ def word_class(word: str) -> int:
         shape = MIXED if re.fullmatch(r"[\w+/=.-]+", core, re.ASCII) else 8
     else:
         shape = 2 if len(core) < 24 and NAMES_SECRET.search(core) else 8
+    if shape == PLAIN:
+        return shape * (len(LENGTHS) + 1)
     return shape * (len(LENGTHS) + 1) + int(np.searchsorted(LENGTHS, len(core), "right"))
 
 
@@ -80,7 +82,7 @@ class WordClasses(dict):
 def technical_level(classes: np.ndarray) -> int:
     """How many of a text's tokens are neither words nor punctuation, in four steps."""
     shapes = classes // (len(LENGTHS) + 1)
-    return int(np.searchsorted(TECHNICAL, np.mean((shapes != 3) & (shapes != 0)), "right")) if len(classes) else 0
+    return int(np.searchsorted(TECHNICAL, np.mean((shapes != PLAIN) & (shapes != 0)), "right")) if len(classes) else 0
 
 
 @dataclass
@@ -135,12 +137,14 @@ def _lead(weights: np.ndarray) -> np.ndarray:
     return weights[:, OUTSIDE] - weights[:, 1:].max(axis=1)
 
 
-def fit(windows: np.ndarray, levels: np.ndarray, tags: np.ndarray, rounds: int = 60, rate: float = 0.5) -> RandomField:
+def fit(windows: np.ndarray, levels: np.ndarray, tags: np.ndarray, rounds: int = 250, rate: float = 0.5) -> RandomField:
     """Maximum likelihood by gradient ascent on equally long windows of tokens.
 
     ``windows`` has two more classes at either end than ``tags``.
     """
-    n, width = tags.shape
+    rows, times = np.unique(np.hstack([windows, levels[:, None], tags]), axis=0, return_counts=True)
+    windows, levels, tags = np.split(rows, [windows.shape[1], windows.shape[1] + 1], axis=1)
+    levels, n, width = levels[:, 0], times.sum(), tags.shape[1]
     near, level, steps = np.zeros((4, CLASSES, 3)), np.zeros((4, 3)), np.zeros((3, 3))
     squares = [np.full_like(w, 1e-8) for w in (near, level, steps)]
     seen = [windows[:, 2 + o:2 + o + width] for o in RandomField.OFFSETS]
@@ -154,14 +158,15 @@ def fit(windows: np.ndarray, levels: np.ndarray, tags: np.ndarray, rounds: int =
         for t in range(width - 2, -1, -1):
             behind[:, t] = np.logaddexp.reduce(steps + (score[:, t + 1] + behind[:, t + 1])[:, None, :], axis=2)
         whole = np.logaddexp.reduce(ahead[:, -1], axis=1)[:, None, None]
-        missing = truth - np.exp(ahead + behind - whole)
+        missing = (truth - np.exp(ahead + behind - whole)) * times[:, None, None]
         pairs = np.exp(ahead[:, :-1, :, None] + steps + (score + behind)[:, 1:, None, :] - whole[..., None])
-        slopes = [np.zeros_like(near), np.zeros_like(level), (truth[:, :-1, :, None] * truth[:, 1:, None, :] - pairs).sum((0, 1))]
+        paired = truth[:, :-1, :, None] * truth[:, 1:, None, :] - pairs
+        slopes = [np.zeros_like(near), np.zeros_like(level), np.tensordot(times, paired.sum(axis=1), 1)]
         for slope, classes in zip(slopes[0], seen):
             np.add.at(slope, classes, missing)
         np.add.at(slopes[1], levels, missing.sum(axis=1))
         for weights, slope, square in zip((near, level, steps), slopes, squares):
-            slope = slope / n - 1e-4 * weights
+            slope = slope / n - 1e-6 * weights
             square += slope ** 2
             weights += rate * slope / np.sqrt(square)
     return RandomField(near, level, steps)
@@ -173,7 +178,7 @@ WINDOW = 12
 def _in_prose(classes: np.ndarray, tags: np.ndarray, length: int) -> np.ndarray:
     """The same place with a secret of mixed letters and digits, and a plain word for the sign before it."""
     steps = len(LENGTHS) + 1
-    plain = np.where(classes // steps == 1, 3 * steps, classes)
+    plain = np.where(classes // steps == 1, PLAIN * steps, classes)
     return np.where(tags > 0, MIXED * steps + length, plain)
 
 
