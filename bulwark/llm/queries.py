@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bulwark.llm.language_id import identify_languages
 from bulwark.llm.secret_scan import find_secrets, span_digest
 from bulwark.llm.text_dedup import link_texts
 from bulwark.llm.token_counts import count_tokens
+from bulwark.llm.toxicity import score_toxicity
 from bulwark.llm.url_rules import judge_urls
 from bulwark.llm.vector_dedup import link_vectors
 from bulwark.session import new_run_dir
@@ -48,3 +51,22 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds passwords, keys and tokens."""
     return span_digest(find_secrets(spark, _table(spark, root, "documents")))
+
+
+def fold_of(id_col: str, folds: int):
+    """A fixed fold of each row, by the checksum of its id as text."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from learning."""
+    docs = _table(spark, root, "documents")
+    held_out = fold_of("doc_id", 4) == 2
+    return identify_languages(spark, docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; the labels of a third of them are held out from learning."""
+    scored = score_toxicity(spark, _table(spark, root, "documents"), _table(spark, root, "labels"), fold_of("id", 3) != 1)
+    return scored.select("doc_id", (fold_of("doc_id", 3) == 1).alias("held_out"), "score", "predicted")

@@ -137,7 +137,7 @@ def _lead(weights: np.ndarray) -> np.ndarray:
     return weights[:, OUTSIDE] - weights[:, 1:].max(axis=1)
 
 
-def fit(windows: np.ndarray, levels: np.ndarray, tags: np.ndarray, rounds: int = 250, rate: float = 0.5) -> RandomField:
+def fit(windows: np.ndarray, levels: np.ndarray, tags: np.ndarray, rounds: int = 250, rate: float = 3.0) -> RandomField:
     """Maximum likelihood by gradient ascent on equally long windows of tokens.
 
     ``windows`` has two more classes at either end than ``tags``.
