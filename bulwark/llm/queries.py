@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulwark.llm.benchmark_leaks import find_leaks
 from bulwark.llm.language_id import identify_languages
 from bulwark.llm.secret_scan import find_secrets, span_digest
+from bulwark.llm.source_mix import mix_sources
+from bulwark.llm.surrogates import replace_personal_data
 from bulwark.llm.text_dedup import link_texts
 from bulwark.llm.token_counts import count_tokens
 from bulwark.llm.toxicity import score_toxicity
@@ -70,3 +73,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; the labels of a third of them are held out from learning."""
     scored = score_toxicity(spark, _table(spark, root, "documents"), _table(spark, root, "labels"), fold_of("id", 3) != 1)
     return scored.select("doc_id", (fold_of("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def documents_with_surrogates(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
+    """All documents with surrogates for personal data."""
+    return replace_personal_data(spark, _table(spark, root, "documents"), key)
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents repeated or left out so that small sources weigh more, in random order."""
+    return mix_sources(spark, _table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the items."""
+    return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -196,3 +196,19 @@ def _candidates(batches: Iterator[pa.RecordBatch], rows: int, threshold: float,
             a, b, alike = (np.concatenate(c) for c in zip(*out))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b, mask=a == b),
                                               pa.array(alike.astype(np.int32))], ["a", "b", "alike"])
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
+    """Keep the row with the smallest id of every near-duplicate group, with all its columns.
+
+    Of rows that share an id one stays.  Rows without id are never compared
+    and stay.  ``limits`` are those of ``link_texts``.
+    """
+    dropped = materialize(spark, link_texts(spark, docs, id_col, text_col, **limits).where("not kept").select(id_col), "near-copies")
+    kept = docs.join(dropped, id_col, "left_anti")
+    repeated = materialize(spark, docs.groupBy(id_col).agg(F.count("*").alias("n")).where(
+        (F.col("n") > 1) & F.col(id_col).isNotNull()).select(id_col), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, id_col, "left_anti").unionByName(
+        kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(*docs.columns)
