@@ -38,6 +38,12 @@ NAMES = {
 }
 
 
+def mentions(text: Column) -> Column:
+    """All mentions of personal data, in order; texts without a digit, @ or title are not searched."""
+    likely = text.rlike("[0-9@]") | reduce(Column.__or__, [text.contains(f"{title}") for title in MALE + FEMALE])
+    return F.when(likely, F.regexp_extract_all(text, F.lit(PERSONAL), 0)).otherwise(F.array().cast("array<string>"))
+
+
 def entities(mention: Column) -> Column:
     """The entities that a mention names: its kind, a colon and its normal form."""
     words = F.regexp_extract_all(F.regexp_replace(mention, r"^\S+ ", ""), F.lit(r"[\p{L}-]+"), 0)
@@ -117,7 +123,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, id_col
     may be null or repeated.
     """
     text = F.col(text_col)
-    found = F.coalesce(F.regexp_extract_all(text, F.lit(PERSONAL), 0), F.array().cast("array<string>"))
+    found = mentions(text)
     row = F.coalesce(F.col(id_col).cast("string"), F.md5(text))
     named = materialize(spark, docs.select(row.alias("_row"), F.explode(found).alias("mention"))
                         .select("_row", F.explode(entities(F.col("mention"))).alias("entity")).distinct(), "entities")
