@@ -19,8 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulwark.llm.samples import sample_by_label
-
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -214,7 +212,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn(docs: DataFrame, id_col: str, text_col: str, sample_rows: int) -> RandomField:
     """Fit the random field on ``sample_rows`` texts at most."""
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    chosen = sample_by_label(given.select("id", F.lit(0).alias("label")), sample_rows).select("id")
+    chosen = given.where("id is not null").select("id").orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     rows = given.join(F.broadcast(chosen), "id", "left_semi").mapInArrow(
         _windows, "classes array<long>, tags array<long>, level long").toPandas().sort_values("level")
     if rows.empty:

@@ -30,9 +30,9 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None, sourc
     else:
         given = F.create_map(*[F.lit(x) for item in weights.items() for x in item]) if weights else F.create_map()
         weighed = sizes.withColumn("weight", F.coalesce(F.try_element_at(given.cast("map<string,double>"), F.col("source").cast("string")), F.lit(0.0)))
-    whole = weighed.agg(F.sum("size").alias("all"), F.sum("weight").alias("weights"))
-    return weighed.join(F.broadcast(whole)).select(
-        "source", F.coalesce(F.try_divide(F.col("weight") * F.col("all"), F.col("weights") * F.col("size")), F.lit(0.0)).alias("rate"))
+    size, weight = weighed.agg(F.sum("size"), F.sum("weight")).first()
+    share = F.col("weight") * F.lit(size or 0.0)
+    return weighed.select("source", F.coalesce(F.try_divide(share, F.lit(weight or 0.0) * F.col("size")), F.lit(0.0)).alias("rate"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: Mapping[str, float] | None = None, exponent: float = 0.7,

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulwark.sources.stores import materialize
+
 # (action, rule).  A rule is a host, which also stands for its subdomains, and
 # the start of a path; * stands for any characters.
 SITE_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -61,9 +63,9 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str,
     tokens = urls.withColumn("token", F.explode(F.array_distinct(F.concat(
         F.split(F.lower("target"), "[^a-z0-9]+"), F.array(F.lit(""))))))
     counts = tokens.join(filed.select("token").distinct(), "token", "left_semi").groupBy("token").agg(F.count("*").alias("n"))
-    index = (filed.join(counts, "token", "left")
+    index = materialize(spark, filed.join(counts, "token", "left")
              .groupBy("rank").agg(F.min_by("token", F.struct(F.coalesce("n", F.lit(0)), "token")).alias("token"))
-             .join(table.select("rank", "regex"), "rank"))
+             .join(table.select("rank", "regex"), "rank"), "rule-index")
     best = (tokens.join(index, "token", "left")
             .withColumn("fits", F.when(F.regexp("target", F.col("regex")), F.col("rank")))
             .groupBy("id", "url").agg(F.max("fits").alias("rank")))
