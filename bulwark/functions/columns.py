@@ -31,11 +31,12 @@ def iso_seconds(x: str | Column) -> Column:
 def parse_utc(text: str | Column, whole_seconds: bool = True) -> Column:
     """Read ISO-8601 text as a UTC wall-clock ``timestamp_ntz``.
 
-    Any fraction length and ``Z`` or numeric offsets are accepted; empty or
-    unparseable text gives NULL.  The text is read as an instant in the
+    Any fraction length and ``Z`` or numeric offsets are accepted; text that is
+    empty, unparseable or only a time of day gives NULL.  The text is read as an instant in the
     session's UTC zone first, so a numeric offset shifts the clock reading.
     """
-    ts = _col(text).try_cast("timestamp")
+    text = _col(text)
+    ts = F.when(text.rlike(r"^\s*\d{4}"), text.try_cast("timestamp"))
     if whole_seconds:
         ts = F.date_trunc("second", ts)
     return ts.cast("timestamp_ntz")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bulwark.functions.frames import join_bounded
+from bulwark.sources.schemas import schema_of
 
 REGISTER_KEY = ("resource_type", "resource")
 
@@ -50,12 +51,16 @@ def exception_register(exceptions: DataFrame) -> DataFrame:
 
 
 def metric_library_stamp(library: DataFrame, as_of: dt.date) -> DataFrame:
-    """The catalogue with numeric thresholds, stamped with the run date."""
+    """The catalogue with numeric thresholds, stamped with the run date.
+
+    Columns added to the catalogue follow the known ones.
+    """
     return library.select(
         "metric_id", "title", "description",
         *[F.col(c).try_cast("double").alias(c) for c in ("slo_limit", "slo_target", "weight")],
         "in_production", "in_executive", "in_management", "resource_type", "framework",
-        F.lit(as_of).cast("date").alias("upload_date"))
+        F.lit(as_of).cast("date").alias("upload_date"),
+        *[c for c in library.columns if c not in schema_of("metric_library").fieldNames()])
 
 
 def _framework_pieces(library: DataFrame, with_position: bool = False) -> DataFrame:

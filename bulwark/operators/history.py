@@ -76,16 +76,15 @@ def library_snapshot(stamped: DataFrame) -> DataFrame:
                           "metric_id", "upload_date", *cols)
 
 
-def library_snapshots_for_dates(stamped: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
-    """Catalogue snapshots for several run dates, as successive daily runs append them.
+def library_snapshots_for_dates(stamped: DataFrame, dates: DataFrame) -> DataFrame:
+    """Catalogue snapshots for every ``upload_date`` of ``dates``, as successive daily runs append them.
 
-    ``run_dates`` is a short list (one per run day); each catalogue row is
-    repeated once per date by a generator, not by a join.
+    The hand-kept catalogue becomes one array value that each date unfolds.
     """
-    if not run_dates:
-        return library_snapshot(stamped.limit(0))
-    dates = F.array(*[F.lit(d).cast("date") for d in sorted(set(run_dates))])
-    return library_snapshot(stamped.withColumn("upload_date", F.explode(dates)))
+    columns = [c for c in stamped.columns if c != "upload_date"]
+    whole = stamped.select(F.collect_list(F.struct(*columns))).scalar()
+    dated = dates.select("upload_date").distinct().select("upload_date", F.inline(whole))
+    return library_snapshot(dated.select(*stamped.columns))
 
 
 def audit_events_replayed(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:

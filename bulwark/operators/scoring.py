@@ -64,11 +64,15 @@ def _ratio() -> Column:
 def weighted_scores(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Weighted score and thresholds per group, banded red/amber/green.
 
+    Each metric counts once per group, with its newest thresholds and weight.
     A NULL ratio adds its weight but no score; everything is NULL when the
     weights sum to zero, and a NULL score is amber.
     """
-    per_metric = (rows.groupBy(*group, "metric_id", "slo_limit", "slo_target", "weight")
-                  .agg(_ratio().alias("ratio")))
+    newest = F.max_by(F.struct("slo_limit", "slo_target", "weight"), "upload_date")
+    by_metric = list(dict.fromkeys([*group, "metric_id"]))
+    per_metric = (rows.groupBy(*by_metric)
+                  .agg(_ratio().alias("ratio"), newest.alias("_newest"))
+                  .select(*by_metric, "ratio", "_newest.*"))
     w = F.col("weight")
     total = F.sum(w)
 
@@ -139,7 +143,7 @@ def resource_drilldown(detail: DataFrame, metric_id: str,
              .otherwise(F.format_number(c, 1)))
     return (d.select("upload_date", "resource", "owner", "compliance", "detail",
                      row_rag.alias("rag"), label.alias("label"))
-            .orderBy(F.asc_nulls_last("compliance")))
+            .orderBy(F.asc_nulls_last("compliance"), "resource", "upload_date"))
 
 
 def filter_options(summary: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from bulwark.plans.parallel import run_concurrently
 from bulwark.plans.posture import DEFAULT_AS_OF, LANDING_TABLES, Landing, PostureRun
 from bulwark.session import work_dir
 from bulwark.sources.pages import unreadable_pages
-from bulwark.sources.stores import publish_append, read_store
+from bulwark.sources.stores import publish_append, read_history, read_store
 from bulwark.sources.tables import Tables
 
 # Normalised tables written by the run: attributes of ``Landing``.
@@ -73,11 +73,11 @@ def _store_normalised(spark: SparkSession, landing: Landing, wh: Warehouse) -> L
 def append_summary_history(spark: SparkSession, store: str, batch: DataFrame) -> int:
     """Append summary rows past each tenant's stored upload date; return rows added.
 
-    The increment is computed against the store and staged in full before
-    the append, so a stop at any point followed by a rerun adds every row
-    exactly once.
+    The increment is computed against the store and becomes visible in one
+    step, so a stop at any point followed by a rerun adds every row exactly
+    once.
     """
-    stored = read_store(spark, store, history.SUMMARY_DDL)
+    stored = read_history(spark, store, history.SUMMARY_DDL)
     increment = history.rows_past_marks(stored, batch.select(*history.SUMMARY_COLUMNS),
                                         ["tenancy"], "upload_date")
     return publish_append(spark, store, increment, ("upload_date",))
@@ -111,24 +111,24 @@ def daily_run(spark: SparkSession, tables: Tables, warehouse: str,
     # Summary history: append the run's rows past each tenant's stored date.
     summary_store = wh.table("history/summary")
     append_summary_history(spark, summary_store, history.summary_history(excepted))
-    run.__dict__["summary"] = read_store(spark, summary_store, history.SUMMARY_DDL)
+    run.__dict__["summary"] = read_history(spark, summary_store, history.SUMMARY_DDL)
 
     # Catalogue history: one snapshot per run date past the stored maximum.
     library_store = wh.table("history/metric_library")
-    stored_library = read_store(spark, library_store, history.LIBRARY_HISTORY_DDL, True)
-    snapshots = history.library_snapshots_for_dates(run.catalogue, run.run_dates())
+    stored_library = read_history(spark, library_store, history.LIBRARY_HISTORY_DDL, True)
+    snapshots = history.library_snapshots_for_dates(run.catalogue, combined)
     mark = stored_library.select(F.max("upload_date")).scalar()
     fresh = snapshots.filter(mark.isNull() | (F.col("upload_date") > mark))
     publish_append(spark, library_store, fresh, ("upload_date",))
-    run.__dict__["library_history"] = read_store(spark, library_store,
+    run.__dict__["library_history"] = read_history(spark, library_store,
                                                  history.LIBRARY_HISTORY_DDL, True)
 
     # Audit history: replay the new uploads past each tenant's stored event time.
     audit_store = wh.table("history/audit_logs")
-    stored_audit = read_store(spark, audit_store, history.AUDIT_DDL)
+    stored_audit = read_history(spark, audit_store, history.AUDIT_DDL)
     publish_append(spark, audit_store,
                    history.audit_events_replayed(landing.audit_logs, stored_audit))
-    out["audit_history"] = read_store(spark, audit_store, history.AUDIT_DDL)
+    out["audit_history"] = read_history(spark, audit_store, history.AUDIT_DDL)
 
     out["summary_history"] = run.summary
     out["metric_library_history"] = run.library_history

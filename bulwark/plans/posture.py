@@ -23,9 +23,6 @@ from bulwark.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2024, 5, 17)
 
-# Upper bound on distinct run dates gathered on the driver to replay catalogue history.
-MAX_RUN_DATES = 100_000
-
 
 class Landing:
     """Normalised views of the landed tables of one folder.
@@ -198,18 +195,12 @@ class PostureRun:
     def slices(self) -> DataFrame:
         return history.date_slices(self.summary, self.as_of)
 
-    def run_dates(self) -> list[dt.date]:
-        dates = self.combined.select("upload_date").distinct()
-        if dates.count() > MAX_RUN_DATES:
-            raise ValueError("too many run dates to replay catalogue history")
-        return [r.upload_date for r in dates.collect()]
-
     @cached_property
     def library_history(self) -> DataFrame:
         """Catalogue snapshots as if each run date had appended the catalogue in turn."""
         library = self.tables["metric_library"]
         stamped = catalogue.metric_library_stamp(library, self.as_of)
-        return history.library_snapshots_for_dates(stamped, self.run_dates())
+        return history.library_snapshots_for_dates(stamped, self.combined)
 
     @cached_property
     def mart_summary(self) -> DataFrame:

@@ -7,10 +7,17 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock for timestamp parsing and
-# calendar-day ages, adaptive execution for skew and partition coalescing.
-DEFAULT_CONF = {
+# Settings that results depend on: UTC wall clock for timestamp parsing and
+# calendar-day ages; a repeated key in one JSON record must not make its whole
+# page unreadable (the last value counts).
+RESULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Adaptive execution for skew and partition coalescing.
+DEFAULT_CONF = {
+    **RESULT_CONF,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,10 +35,16 @@ def build_session(master: str | None = None, app_name: str = "bulwark",
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    apply_settings(spark)
     return spark
 
 
+def apply_settings(spark: SparkSession) -> None:
+    """Switch a session to the settings that results depend on."""
+    for key, value in RESULT_CONF.items():
+        spark.conf.set(key, value)
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for stores, staged increments and stream checkpoints.
 

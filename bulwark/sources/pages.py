@@ -22,10 +22,11 @@ PAGE_COLUMNS = ("page_id", "source", "tenancy", "upload_timestamp", "page_no")
 
 
 def _record_array(body: Column) -> Column:
+    """The page's own array, or the one under the first envelope key it has."""
     doc = F.try_parse_json(body)
-    candidates = [F.try_variant_get(doc, "$", "array<variant>")]
-    candidates += [F.try_variant_get(doc, f"$.{key}", "array<variant>") for key in ENVELOPE_KEYS]
-    return F.coalesce(*candidates)
+    enveloped = F.coalesce(*[F.try_variant_get(doc, f"$.{key}", "variant") for key in ENVELOPE_KEYS])
+    return F.coalesce(F.try_variant_get(doc, "$", "array<variant>"),
+                      F.try_variant_get(enveloped, "$", "array<variant>"))
 
 
 def is_object(value: Column) -> Column:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulwark.functions.frames import join_bounded
+from bulwark.sources.stores import file_system, partition_folder, remove_own_folder, replace_tenant
 
 BATCH_KEY = ("tenancy", "upload_timestamp")
 ARCHIVE_DDL = "tenancy STRING, upload_timestamp TIMESTAMP_NTZ, path STRING, row_count BIGINT"
-_TASK_DDL = "tenancy STRING, upload_timestamp TIMESTAMP_NTZ, path STRING, rows BIGINT"
+ARCHIVE_FORMATS = {"parquet": "parquet", "jsonl": "json"}
+NTZ_TEXT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
 # Folder of one batch below the archive root; tokens are replaced per batch
@@ -20,103 +22,55 @@ _TASK_DDL = "tenancy STRING, upload_timestamp TIMESTAMP_NTZ, path STRING, rows B
 DEFAULT_ARCHIVE_TEMPLATE = "$TAG/$YYYY/$MM/$DD/$TENANCY"
 
 
-def _archive_task(root: str, tag: str, fmt: str, template: str, run_id: str):
-    """Per-task writer: one file per batch held by the task.
-
-    File names carry the upload time and the task's partition, so batches of
-    one day and tenant stay distinguishable, and a retried task rewrites the
-    same file.  Files are written under a hidden name and then moved into
-    place, so readers never see a partial file.  The function refers to no
-    module globals, so executors need only pyarrow to run it.
-    """
-    key_columns = list(BATCH_KEY)
-
-    def write(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-        open_files: dict = {}
-        counts: dict = {}
-        try:
-            for rb in batches:
-                table = pa.Table.from_batches([rb])
-                keys = table.select(key_columns).group_by(key_columns).aggregate([])
-                for tenancy, upload in zip(keys.column(0).to_pylist(), keys.column(1).to_pylist()):
-                    mask = pc.and_(pc.equal(table["tenancy"], tenancy),
-                                   pc.equal(table["upload_timestamp"], pa.scalar(
-                                       upload, table.schema.field("upload_timestamp").type)))
-                    rows = table.filter(mask)
-                    key = (tenancy, upload)
-                    if key not in open_files:
-                        relative = (template.replace("$YYYY", f"{upload:%Y}")
-                                    .replace("$MM", f"{upload:%m}").replace("$DD", f"{upload:%d}")
-                                    .replace("$TENANCY", tenancy).replace("$TAG", tag)
-                                    .replace("$UUID", run_id))
-                        folder = f"{base.rstrip('/')}/{relative.strip('/')}"
-                        fs.create_dir(folder, recursive=True)
-                        name = f"{upload:%Y%m%dT%H%M%S%f}-part-{part:05d}"
-                        ext = "parquet" if fmt == "parquet" else "jsonl"
-                        final, hidden = f"{folder}/{name}.{ext}", f"{folder}/.{name}.{ext}.tmp"
-                        if fmt == "parquet":
-                            handle = pq.ParquetWriter(hidden, rows.schema, filesystem=fs)
-                        else:
-                            handle = fs.open_output_stream(hidden)
-                        open_files[key] = (handle, hidden, final, folder)
-                        counts[key] = 0
-                    handle = open_files[key][0]
-                    if fmt == "parquet":
-                        handle.write_table(rows)
-                    else:
-                        lines = rows.column("_json").to_pylist()
-                        handle.write(("\n".join(lines) + "\n").encode("utf-8"))
-                    counts[key] += rows.num_rows
-        finally:
-            for handle, hidden, final, _ in open_files.values():
-                handle.close()
-        for key, (_, hidden, final, folder) in open_files.items():
-            fs.move(hidden, final)
-        if counts:
-            keys = list(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in keys], pa.string()),
-                 pa.array([k[1] for k in keys], pa.timestamp("us")),
-                 pa.array([open_files[k][3] for k in keys], pa.string()),
-                 pa.array([counts[k] for k in keys], pa.int64())],
-                names=["tenancy", "upload_timestamp", "path", "rows"])
-    return write
-
-
 def archive_batches(df: DataFrame, root: str, tag: str, fmt: str = "parquet",
                     template: str = DEFAULT_ARCHIVE_TEMPLATE) -> DataFrame:
     """Archive every (tenancy, upload) batch of ``df`` under its dated folder.
 
     ``template`` names the folder below ``root`` (see
     ``DEFAULT_ARCHIVE_TEMPLATE`` for its tokens); ``$UUID`` is one id for the
-    whole call.
-
-    ``fmt`` is ``parquet`` or ``jsonl`` (one JSON object per line, timestamps
-    as ISO-8601 text, rendered by Spark before the write).  The write runs
-    once, in the tasks that already hold the rows: no shuffle, and a batch
-    spread over many tasks is written by all of them in parallel.  Returns
-    one row per batch with its folder and row count.
+    whole call.  ``fmt`` is ``parquet`` or ``jsonl`` (one JSON object per line,
+    timestamps as ISO-8601 text).
+
+    Spark writes all batches in one job to a hidden folder, partitioned by
+    batch; the finished files are then moved to the batches' folders.  Their
+    names hold upload time and run, so that several uploads of a day stay apart
+    and nothing archived earlier is touched.  Returns one row per batch with
+    its folder and row count.
     """
-    if fmt == "jsonl":
-        payload = df.select(*BATCH_KEY, F.to_json(F.struct(*df.columns), {
-            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}).alias("_json"))
-    elif fmt == "parquet":
-        payload = df
-    else:
+    if fmt not in ARCHIVE_FORMATS:
         raise ValueError(f"unknown archive format {fmt!r}")
-    run_id = uuid.uuid4().hex
-    per_task = payload.mapInArrow(_archive_task(root, tag, fmt, template, run_id), _TASK_DDL)
-    summary = (per_task.groupBy(*BATCH_KEY, "path")
-               .agg(F.sum("rows").cast("long").alias("row_count")))
-    return summary.checkpoint(eager=True)
+    spark, run_id = df.sparkSession, uuid.uuid4().hex
+    staged = f"{root.rstrip('/')}/_staged-{run_id}"
+    upload_text = F.date_format("upload_timestamp", "yyyyMMdd'T'HHmmssSSSSSS")
+    (df.withColumns({"_tenant": F.col("tenancy"), "_upload": upload_text})
+     .hint("rebalance", "_tenant", "_upload").write.option("timestampNTZFormat", NTZ_TEXT)
+     .partitionBy("_tenant", "_upload").format(ARCHIVE_FORMATS[fmt]).save(staged))
+    written = (spark.read.schema("tenancy STRING, upload_timestamp TIMESTAMP_NTZ")
+               .option("timestampNTZFormat", NTZ_TEXT).format(ARCHIVE_FORMATS[fmt]).load(staged))
+
+    batches = []
+    for tenancy, upload, rows in written.groupBy(*BATCH_KEY).count().toLocalIterator():
+        relative = (template.replace("$YYYY", f"{upload:%Y}").replace("$MM", f"{upload:%m}")
+                    .replace("$DD", f"{upload:%d}").replace("$TENANCY", str(tenancy))
+                    .replace("$TAG", tag).replace("$UUID", run_id))
+        folder, name = f"{root.rstrip('/')}/{relative.strip('/')}", f"{upload:%Y%m%dT%H%M%S%f}"
+        source = "/".join([staged, partition_folder(spark, "_tenant", tenancy),
+                           partition_folder(spark, "_upload", name)])
+        _move_files(spark, source, folder, f"{name}-{run_id[:8]}", fmt)
+        batches.append((tenancy, upload, folder, rows))
+    remove_own_folder(spark, staged)
+    return spark.createDataFrame(batches, ARCHIVE_DDL)
+
+
+def _move_files(spark: SparkSession, source: str, folder: str, name: str, ending: str) -> None:
+    """Move the data files of ``source`` to ``folder``, as ``name``-part-0 and so on."""
+    fs, target = file_system(spark, folder)
+    fs.mkdirs(target)
+    files = sorted(str(s.getPath()) for s in fs.listStatus(file_system(spark, source)[1]))
+    for i, file in enumerate(files):
+        moved = file_system(spark, f"{folder}/{name}-part-{i:05d}.{ending}")[1]
+        if not fs.rename(file_system(spark, file)[1], moved):
+            raise OSError(f"could not move {file} to {moved}")
 
 
 def latest_batches(df: DataFrame) -> DataFrame:
@@ -135,15 +89,8 @@ def replace_tenant_snapshots(spark: SparkSession, store: str, batches: DataFrame
     ``empty_tenants`` had an empty batch and are emptied explicitly, since a
     dynamic overwrite writes nothing for them.
     """
-    from bulwark.sources.stores import replace_tenant
-
-    newest = latest_batches(batches)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        newest.write.mode("overwrite").partitionBy("tenancy").parquet(store)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (latest_batches(batches).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("tenancy").parquet(store))
     for tenant in empty_tenants:
         replace_tenant(spark, store, batches.limit(0), tenant)
 

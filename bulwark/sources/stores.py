@@ -1,11 +1,10 @@
 """Append-only Parquet stores and per-tenant snapshots on shared storage.
 
-There is no table format with transactions here, so every publish is made
-restartable: an increment is computed against the store, staged in full
-under the store's hidden ``_staging`` folder, and only then appended by one
-Spark job whose commit makes the new files visible together.  A stop before
-the commit leaves the store unchanged and a rerun recomputes the same
-increment; a stop after it finds the mark advanced and appends nothing.
+There is no table format with transactions here, so a history store is a
+folder of increments.  Each increment is written to a folder of its own and
+becomes visible by one marker file, created after all its data is in place.
+Readers skip folders without the marker: a stop at any point leaves the store
+as it was, and a rerun computes the same increment again.
 """
 
 from __future__ import annotations
@@ -17,21 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+INCREMENT = "increment"  # folder prefix of one increment
+COMPLETE = "_complete"   # marker file of a readable one
 
-def _fs(spark: SparkSession, path: str):
+
+def file_system(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -39,7 +41,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def has_data_files(spark: SparkSession, path: str) -> bool:
     if not path_exists(spark, path):
         return False
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     it = fs.listFiles(p, True)
     while it.hasNext():
         name = it.next().getPath().toString()
@@ -49,21 +51,40 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def read_store(spark: SparkSession, path: str, schema: StructType | str,
-               merge_schema: bool = False) -> DataFrame:
-    """Read a store; a store never written reads as typed and empty."""
+def conform(df: DataFrame, schema: StructType, keep_others: bool) -> DataFrame:
+    """The columns of ``schema`` (null where ``df`` lacks them), then the others if wanted."""
+    own = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+           for f in schema.fields]
+    others = [c for c in df.columns if c not in schema.fieldNames()] if keep_others else []
+    return df.select(*own, *others)
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a stored table; one never written reads as typed and empty."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not has_data_files(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def read_history(spark: SparkSession, store: str, schema: StructType | str,
+                 merge_schema: bool = False) -> DataFrame:
+    """All complete increments of an append-only store, typed even when there is none.
+
+    With ``merge_schema``, columns that later increments added follow those
+    of ``schema``.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fs, root = file_system(spark, store)
+    folders = [str(s.getPath()) for s in fs.listStatus(root)] if fs.exists(root) else []
+    complete = [f for f in folders if f"/{INCREMENT}=" in f and path_exists(spark, f"{f}/{COMPLETE}")]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.option("basePath", store)
     if merge_schema:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
-        for field in schema.fields:
-            if field.name not in df.columns:
-                df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields],
-                         *[c for c in df.columns if c not in schema.fieldNames()])
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*schema.fieldNames())
+        found = reader.option("mergeSchema", "true").parquet(*complete).drop(INCREMENT)
+        return conform(found, schema, True)
+    return reader.schema(schema).parquet(*complete).select(*schema.fieldNames())
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -81,20 +102,24 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def publish_append(spark: SparkSession, store: str, increment: DataFrame,
                    partition_by: Sequence[str] = ()) -> int:
-    """Stage ``increment`` completely, then append it to ``store``; return its row count."""
-    staged = f"{store}/_staging/{os.urandom(8).hex()}"
-    increment.write.mode("errorifexists").parquet(staged)
-    staged_df = spark.read.parquet(staged)
-    rows = staged_df.count()
+    """Add ``increment`` to the history ``store`` in one step; return its row count."""
+    folder = f"{store}/{INCREMENT}={os.urandom(8).hex()}"
+    increment.write.partitionBy(*partition_by).parquet(folder)
+    rows = read_store(spark, folder, increment.schema).count()
     if rows:
-        writer = staged_df.select(*increment.columns).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(store)
-    remove_own_folder(spark, staged)
+        fs, marker = file_system(spark, f"{folder}/{COMPLETE}")
+        fs.create(marker).close()
+    else:
+        remove_own_folder(spark, folder)
     return rows
 
 
+def partition_folder(spark: SparkSession, column: str, value: str | None) -> str:
+    """The name that Spark's writer gives the folder of one partition value."""
+    utils = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return utils.getPartitionPathString(column, value)
+
+
 def replace_tenant(spark: SparkSession, store: str, batch: DataFrame, tenancy: str) -> None:
     """Replace one tenant's rows of a ``tenancy``-partitioned store with ``batch``.
 
@@ -102,6 +127,6 @@ def replace_tenant(spark: SparkSession, store: str, batch: DataFrame, tenancy: s
     it (dynamic partition overwrite would keep the old rows), and no other
     tenant's folder is touched.
     """
-    target = f"{store}/tenancy={tenancy}"
+    target = f"{store}/{partition_folder(spark, 'tenancy', tenancy)}"
     (batch.filter(F.col("tenancy") == tenancy).drop("tenancy")
      .write.mode("overwrite").parquet(target))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from bulwark.session import apply_settings
 from bulwark.sources.schemas import REGISTER_TABLES, SOURCE_TABLES, schema_of
+from bulwark.sources.stores import conform, path_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,12 +17,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table under ``root`` with its declared schema.
 
     A source that was never landed resolves to a typed, empty table so the
-    remaining controls still run.
+    remaining controls still run.  The hand-kept control catalogue keeps columns
+    that were added to it.
     """
     path = table_path(root, name)
     schema = schema_of(name)
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         return empty_table(spark, name)
+    if name == "metric_library":
+        return conform(spark.read.parquet(path), schema, True)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -34,11 +37,13 @@ class Tables:
     """The landed tables and registers of one folder, read lazily.
 
     ``overrides`` replaces individual tables, e.g. with empty ones for a
-    blank run or with already normalised copies.
+    blank run or with already normalised copies.  The session is switched to the
+    settings the jobs need, such as UTC.
     """
 
     def __init__(self, spark: SparkSession, root: str | None,
                  overrides: dict[str, DataFrame] | None = None):
+        apply_settings(spark)
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(overrides or {})

@@ -38,9 +38,11 @@ def audit_event_stream(spark: SparkSession, pages_path: str) -> DataFrame:
     """Streaming DataFrame of de-duplicated audit events from landed pages."""
     pages = _page_stream(spark, pages_path)
     events = audit_log_records(pages, distinct_pages=False)
-    # Watermarks need a zoned timestamp; the event time is UTC wall clock.
+    # Watermarks need a zoned timestamp; the event time is UTC wall clock.  An
+    # event dated after its upload counts by the upload, so that a wrong clock
+    # cannot push the watermark past later events.
     timed = (events.filter(F.col("activity_date_time").isNotNull())
-             .withColumn("_event_time", F.col("activity_date_time").cast("timestamp")))
+             .withColumn("_event_time", F.least("activity_date_time", "upload_timestamp").cast("timestamp")))
     return (timed.withWatermark("_event_time", LATENESS)
             .dropDuplicatesWithinWatermark(["tenancy", "id"])
             .select(*STREAM_COLUMNS))

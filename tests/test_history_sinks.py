@@ -13,7 +13,7 @@ from bulwark.operators import history
 from bulwark.plans import daily, queries
 from bulwark.session import new_run_dir
 from bulwark.sources import sinks
-from bulwark.sources.stores import publish_append, read_store
+from bulwark.sources.stores import publish_append, read_history, read_store
 from bulwark.sources.tables import Tables, read_table
 from tests.compare import rows_of_spark
 
@@ -39,7 +39,7 @@ def test_summary_append_marks_per_tenant(spark):
     assert added == 2
     assert daily.append_summary_history(spark, store, batch) == 0
     dates = sorted((r["tenancy"], r["upload_date"]) for r in
-                   read_store(spark, store, history.SUMMARY_DDL).collect())
+                   read_history(spark, store, history.SUMMARY_DDL).collect())
     assert dates == [("default", d(2024, 3, 1)), ("default", d(2024, 3, 8)), ("emea", d(2024, 1, 1))]
 
 
@@ -48,9 +48,9 @@ def test_staged_increment_is_not_visible_until_published(spark):
     rows = _summary_rows(spark, [("default", "M1", dt.datetime(2024, 1, 1), dt.date(2024, 1, 1),
                                   1.0, 1.0, "u", "t", "l")])
     rows.write.parquet(f"{store}/_staging/abandoned")  # a stop after staging, before publishing
-    assert read_store(spark, store, history.SUMMARY_DDL).count() == 0
+    assert read_history(spark, store, history.SUMMARY_DDL).count() == 0
     assert daily.append_summary_history(spark, store, rows) == 1
-    assert read_store(spark, store, history.SUMMARY_DDL).count() == 1
+    assert read_history(spark, store, history.SUMMARY_DDL).count() == 1
 
 
 def test_audit_replay_matches_sequential_application(spark, sf001):
