@@ -19,7 +19,7 @@ acc AS (
         OVER (PARTITION BY tenancy, CAST(upload_timestamp AS DATE))
 )
 SELECT du.tenancy, 'OP02' AS metric_id,
-       COALESCE(NULLIF(acc.profile_email, ''), NULLIF(acc.profile_login, ''), du.user_id) AS resource,
+       COALESCE(acc.profile_email, acc.profile_login, du.user_id) AS resource,
        du.upload_timestamp,
        CAST(CASE WHEN du.management_status = 'MANAGED' THEN 1 ELSE 0 END AS DOUBLE) AS compliance,
        CASE WHEN du.management_status = 'MANAGED'
@@ -32,5 +32,5 @@ JOIN dev ON dev.id = du.device_id AND dev.tenancy = du.tenancy
         AND CAST(dev.upload_timestamp AS DATE) = CAST(du.upload_timestamp AS DATE)
 JOIN acc ON acc.id = du.user_id AND acc.tenancy = du.tenancy
         AND CAST(acc.upload_timestamp AS DATE) = CAST(du.upload_timestamp AS DATE)
-WHERE NULLIF(acc.profile_login, '') IS NOT NULL
+WHERE acc.profile_login IS NOT NULL
   AND date_diff('day', CAST(dev.lastupdated AS DATE), CAST(du.upload_timestamp AS DATE)) <= 30

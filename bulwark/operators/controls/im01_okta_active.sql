@@ -4,7 +4,7 @@ WITH snap AS (
     QUALIFY upload_timestamp = max(upload_timestamp)
         OVER (PARTITION BY tenancy, CAST(upload_timestamp AS DATE))
 )
-SELECT tenancy, 'IM01' AS metric_id, NULLIF(profile_login, '') AS resource, upload_timestamp,
+SELECT tenancy, 'IM01' AS metric_id, profile_login AS resource, upload_timestamp,
        CAST(CASE WHEN date_diff('day', CAST(created AS DATE), CAST(upload_timestamp AS DATE)) < 90 THEN 1
                  WHEN date_diff('day', CAST(last_login AS DATE), CAST(upload_timestamp AS DATE)) < 90 THEN 1
                  ELSE 0 END AS DOUBLE) AS compliance,

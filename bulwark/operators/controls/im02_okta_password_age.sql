@@ -12,4 +12,4 @@ SELECT tenancy, 'IM02' AS metric_id, profile_login AS resource, upload_timestamp
             THEN 'New account, created ' || strftime(created, '%Y-%m-%d')
             ELSE 'Password changed ' || strftime(password_changed, '%Y-%m-%d') END AS detail
 FROM snap
-WHERE status = 'ACTIVE' AND NULLIF(profile_login, '') IS NOT NULL
+WHERE status = 'ACTIVE' AND profile_login IS NOT NULL

@@ -20,7 +20,7 @@ j AS (
            date_diff('day', CAST(p.last_pass AS DATE), CAST(acc.upload_timestamp AS DATE)) AS age
     FROM acc LEFT JOIN passes p
       ON p.day = CAST(acc.upload_timestamp AS DATE) AND p.email = acc.profile_login
-    WHERE acc.status = 'ACTIVE' AND NULLIF(acc.profile_login, '') IS NOT NULL
+    WHERE acc.status = 'ACTIVE' AND acc.profile_login IS NOT NULL
 )
 SELECT tenancy, 'US01' AS metric_id, profile_login AS resource, upload_timestamp,
        CAST(CASE WHEN age < 365 THEN 1 ELSE 0 END AS DOUBLE) AS compliance,

@@ -19,4 +19,4 @@ SELECT acc.tenancy, 'US02' AS metric_id, acc.profile_login AS resource, acc.uplo
             ELSE 'Training never passed' END AS detail
 FROM acc LEFT JOIN passes p
   ON p.day = CAST(acc.upload_timestamp AS DATE) AND p.email = acc.profile_login
-WHERE acc.status = 'ACTIVE' AND NULLIF(acc.profile_login, '') IS NOT NULL
+WHERE acc.status = 'ACTIVE' AND acc.profile_login IS NOT NULL

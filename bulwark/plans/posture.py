@@ -15,9 +15,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bulwark.functions.frames import dedupe
 from bulwark.operators import catalogue, enrich, history, landed, marts, normalise, scoring
 from bulwark.operators.controls import identity, network, operations, training, vulnerability
 from bulwark.plans.parallel import run_concurrently
+from bulwark.sources.schemas import COPY_KEYS
 from bulwark.sources.stores import materialize
 from bulwark.sources.tables import Tables
 
@@ -40,6 +42,11 @@ class Landing:
     def okta_users(self) -> DataFrame:
         return normalise.ingest_okta_users(self.tables["okta_users"])
 
+    @cached_property
+    def okta_accounts(self) -> DataFrame:
+        """Identity-provider accounts as landed: controls name them by their stored login."""
+        return dedupe(self.tables["okta_users"], COPY_KEYS["okta_users"])
+
     @cached_property
     def okta_devices(self) -> DataFrame:
         return normalise.ingest_okta_devices(self.tables["okta_devices"])
@@ -103,19 +110,19 @@ LANDING_TABLES = (
 # Control registry: result name -> function of the normalised inputs.  New
 # controls join the combined results by being added here.
 CONTROLS = {
-    "im01_okta_active": lambda n: identity.im01_okta_active(n.okta_users),
+    "im01_okta_active": lambda n: identity.im01_okta_active(n.okta_accounts),
     "im01_entra_active": lambda n: identity.im01_entra_active(
         identity.entra_last_login(n.entra_users, n.entra_signins)),
-    "im02_okta_password_age": lambda n: identity.im02_okta_password_age(n.okta_users),
+    "im02_okta_password_age": lambda n: identity.im02_okta_password_age(n.okta_accounts),
     "im02_entra_password_age": lambda n: identity.im02_entra_password_age(n.entra_users),
     "sensor_hosts_seen": lambda n: operations.sensor_hosts_seen(n.cs_hosts),
     "scanner_assets_seen": lambda n: operations.scanner_assets_seen(n.tenable_assets),
     "devices_managed": lambda n: operations.devices_managed(
-        n.okta_devices, n.okta_device_users, n.okta_users),
+        n.okta_devices, n.okta_device_users, n.okta_accounts),
     "us01_training_recent": lambda n: training.us01_training_recent(
-        n.okta_users, n.training_enrollments),
+        n.okta_accounts, n.training_enrollments),
     "us02_training_ever": lambda n: training.us02_training_ever(
-        n.okta_users, n.training_enrollments),
+        n.okta_accounts, n.training_enrollments),
     "us03_phishing_resilience": lambda n: training.us03_phishing_resilience(n.phish_recipients),
     "ns01_insecure_ports": lambda n: network.ns01_insecure_ports(n.domain_scan_results),
     "ns02_valid_tls": lambda n: network.ns02_valid_tls(n.domain_scan_results),
@@ -145,7 +152,7 @@ class PostureRun:
         Controls are built concurrently: building one runs the size checks
         of its snapshots, and those small jobs overlap.
         """
-        for name in LANDING_TABLES:
+        for name in (*LANDING_TABLES, "okta_accounts"):
             getattr(self.landing, name)
         frames = run_concurrently({name: (lambda fn=fn: fn(self.landing))
                                    for name, fn in CONTROLS.items()})

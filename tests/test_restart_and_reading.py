@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bulwark.functions.columns import parse_utc
 from bulwark.operators import catalogue, history, scoring
 from bulwark.plans import daily
+from bulwark.plans.posture import PostureRun
 from bulwark.session import new_run_dir
 from bulwark.sources import sinks
 from bulwark.sources.pages import scan_json_pages
@@ -116,3 +117,11 @@ def test_a_future_event_hides_no_later_ones(spark):
     land(2, "next", "2024-05-02T00:00:00Z", dt.datetime(2024, 5, 2))
     found = land(3, "last", "2024-05-03T00:00:00Z", dt.datetime(2024, 5, 3))
     assert {r["id"] for r in found.collect()} == {"far", "next", "last"}
+
+
+def test_accounts_keep_their_login_as_stored(spark, sf0001):
+    accounts = read_table(spark, sf0001, "okta_users").withColumn("profile_login", F.lit("")).withColumn("status", F.lit("ACTIVE"))
+    run = PostureRun(Tables(spark, sf0001, {"okta_users": accounts}))
+    for name in ("im01_okta_active", "im02_okta_password_age", "us01_training_recent"):
+        found = run.control(name)
+        assert found.where("resource = ''").count() == found.count() > 0, name
