@@ -77,6 +77,10 @@ def ingest_entra_signins(spark, root):
     return _landing(spark, root).entra_signins
 
 
+def ingest_phish_recipients(spark, root):
+    return _landing(spark, root).phish_recipients
+
+
 def ingest_audit_logs(spark, root):
     return _landing(spark, root).audit_logs
 
