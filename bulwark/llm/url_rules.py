@@ -66,7 +66,8 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str,
     index = materialize(spark, filed.join(counts, "token", "left")
              .groupBy("rank").agg(F.min_by("token", F.struct(F.coalesce("n", F.lit(0)), "token")).alias("token"))
              .join(table.select("rank", "regex"), "rank"), "rule-index")
-    best = (tokens.join(index, "token", "left")
+    # One row per rule given by the caller, so the index always fits a broadcast.
+    best = (tokens.join(F.broadcast(index), "token", "left")
             .withColumn("fits", F.when(F.regexp("target", F.col("regex")), F.col("rank")))
             .groupBy("id", "url").agg(F.max("fits").alias("rank")))
     return (best.join(table, "rank", "left")
