@@ -62,7 +62,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str,
         "target", F.concat(url_host(F.col("url")), url_path(F.col("url"))))
     tokens = urls.withColumn("token", F.explode(F.array_distinct(F.concat(
         F.split(F.lower("target"), "[^a-z0-9]+"), F.array(F.lit(""))))))
-    counts = tokens.join(filed.select("token").distinct(), "token", "left_semi").groupBy("token").agg(F.count("*").alias("n"))
+    counts = tokens.join(F.broadcast(filed.select("token").distinct()), "token", "left_semi").groupBy("token").agg(F.count("*").alias("n"))
     index = materialize(spark, filed.join(counts, "token", "left")
              .groupBy("rank").agg(F.min_by("token", F.struct(F.coalesce("n", F.lit(0)), "token")).alias("token"))
              .join(table.select("rank", "regex"), "rank"), "rule-index")
