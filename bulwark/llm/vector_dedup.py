@@ -24,11 +24,13 @@ from bulwark.sources.stores import materialize
 SEED = 20240517
 
 
-def plan_tables(rows: int, threshold: float, miss: float, bucket_rows: int = 16) -> tuple[int, int]:
+def plan_tables(rows: int, threshold: float, miss: float, bucket_rows: int = 256) -> tuple[int, int]:
     """(bits, tables) for ``rows`` vectors.
 
     Unrelated vectors fill buckets of about ``bucket_rows``; a pair exactly at
-    ``threshold`` meets in no table with probability ``miss`` at most.
+    ``threshold`` meets in no table with probability ``miss`` at most.  One
+    matrix product compares a whole bucket, so large buckets cost little and
+    need fewer tables, each of which ships every vector once.
     """
     bits = min(30, max(4, round(math.log2(max(rows, 1) / bucket_rows + 1))))
     same = (1 - math.acos(threshold) / math.pi) ** bits
@@ -74,11 +76,13 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, id_col: str = "vec_id"
                            .select("id", "copies", "vector", "digest").dropDuplicates(["id", "digest"]), "distinct-vectors")
 
     bits, tables = plan_tables(distinct.count(), threshold, miss)
+    # Single-precision input travels as such; products are always in double precision.
+    shipped = "f4" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "f8"
     spread = distinct.mapInArrow(
-        lambda batches: _into_tables(batches, bits, tables), "id long, copies long, turn int, bucket long, vector binary")
+        lambda batches: _into_tables(batches, bits, tables, shipped), "id long, copies long, turn int, bucket long, vector binary")
     cells = sorted_cells(in_cells(spark, spread))
     found = materialize(spark, cells.mapInArrow(
-        lambda batches: _compare(batches, bits, tables, threshold), "id long, least long, links long"), "vector-links")
+        lambda batches: _compare(batches, bits, tables, threshold, shipped), "id long, least long, links long"), "vector-links")
 
     labels = connected_components(spark, found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -93,7 +97,7 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, id_col: str = "vec_id"
                     F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept")))
 
 
-def _into_tables(batches: Iterator[pa.RecordBatch], bits: int, tables: int) -> Iterator[pa.RecordBatch]:
+def _into_tables(batches: Iterator[pa.RecordBatch], bits: int, tables: int, shipped: str) -> Iterator[pa.RecordBatch]:
     """A row for every vector and table, with the vector's bucket there."""
     for batch in batches:
         widths = batch["vector"].value_lengths().to_numpy()
@@ -109,18 +113,19 @@ def _into_tables(batches: Iterator[pa.RecordBatch], bits: int, tables: int) -> I
                 yield pa.RecordBatch.from_arrays([
                     some["id"].take(pa.array(at)), some["copies"].take(pa.array(at)),
                     pa.array(np.tile(np.arange(tables, dtype=np.int32), n)), pa.array(keys.ravel().astype(np.int64)),
-                    pa.array([row.tobytes() for row in matrix], pa.binary()).take(pa.array(at)),
+                    pa.array([row.tobytes() for row in matrix.astype(shipped)], pa.binary()).take(pa.array(at)),
                 ], ["id", "copies", "turn", "bucket", "vector"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], bits: int, tables: int, threshold: float) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], bits: int, tables: int, threshold: float,
+             shipped: str) -> Iterator[pa.RecordBatch]:
     """Per cell and linked vector: the smallest id of its group there, and its links not met in an earlier table."""
     for table, cells in whole_cells(batches):
         out: list[tuple] = []
         ids, copies, turn, side = (table[c].to_numpy() for c in ("id", "copies", "turn", "side"))
         values = table["vector"].to_pylist()
         for s, e in cells:
-            x = np.frombuffer(b"".join(values[s:e])).reshape(e - s, -1)
+            x = np.frombuffer(b"".join(values[s:e]), shipped).astype(float).reshape(e - s, -1)
             unit = x / np.linalg.norm(x, axis=1, keepdims=True)
             linked = unit @ unit.T >= threshold
             np.fill_diagonal(linked, False)
