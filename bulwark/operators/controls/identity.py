@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bulwark.functions.columns import day_age, iso_date
 from bulwark.functions.frames import latest_per_day
+from bulwark.sources.pages import page_records
 from bulwark.operators.controls import passed, result
 
 ACTIVE_DAYS = 90
@@ -55,9 +56,27 @@ def entra_last_login(users: DataFrame, signins: DataFrame) -> DataFrame:
             .groupBy("tenancy", day, "user_principal_name")
             .agg(F.max("created_date_time").alias("last_login_date_time")))
     joined = u.join(last, ["tenancy", "_day", "user_principal_name"], "left")
-    return joined.select("tenancy", "upload_timestamp", "id", "user_principal_name",
-                         "account_enabled", "created_date_time",
-                         "last_password_change_date_time", "last_login_date_time")
+    return joined.select(*users.columns, "last_login_date_time")
+
+
+def im03_mfa_enrolled(accounts: DataFrame, pages: DataFrame) -> DataFrame:
+    """IM03: active accounts with an active sign-in factor, on days with factor lists.
+
+    ``pages`` are stamped pages; those of ``okta_factors`` hold one list of
+    factors per account.
+    """
+    day = F.to_date("upload_timestamp").alias("_day")
+    lists = latest_per_day(page_records(pages, ["okta_factors"], distinct_pages=False))
+    factors = lists.select("tenancy", day, F.try_variant_get("rec", "$.userId", "string").alias("id"), F.explode(
+        F.try_variant_get("rec", "$.factors", "array<variant>")).alias("factor"))
+    active = (factors.where(F.try_variant_get("factor", "$.status", "string") == "ACTIVE").groupBy("tenancy", "_day", "id")
+              .agg(F.count_distinct(F.try_variant_get("factor", "$.id", "string")).alias("n")))
+    judged = (latest_per_day(accounts).where("status = 'ACTIVE' and profile_login is not null").withColumn("_day", F.to_date("upload_timestamp"))
+              .join(lists.select("tenancy", day).distinct(), ["tenancy", "_day"], "left_semi")
+              .join(active, ["tenancy", "_day", "id"], "left"))
+    n = F.coalesce("n", F.lit(0))
+    return result(judged, "IM03", F.col("profile_login"), passed(n > 0),
+                  F.when(n > 0, F.concat(n.cast("string"), F.lit(" active sign-in factors"))).otherwise("No active sign-in factor"))
 
 
 def _enabled(users: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def _get(path: str, type_: str = "string") -> Column:
 def _distinct_records(df: DataFrame) -> DataFrame:
     """Drop records repeated within one tenancy and upload.
 
-    Records are compared by their canonical JSON text (keys sorted), so key
+    Records are compared by the digest of their canonical JSON text (keys sorted), so key
     order and spacing do not matter.  This also drops the records of a page
     landed twice, so these sources read pages without de-duplicating them.
     """
@@ -34,7 +34,7 @@ def _distinct_records(df: DataFrame) -> DataFrame:
 
 
 def _with_record_text(df: DataFrame, *cols: Column) -> DataFrame:
-    return df.select(*STAMP, *cols, F.to_json(_rec()).alias("_record"))
+    return df.select(*STAMP, *cols, F.md5(F.to_json(_rec())).alias("_record"))
 
 
 # Directory user fields: output column -> JSON field.

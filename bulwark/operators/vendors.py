@@ -196,6 +196,19 @@ def ingest_salesforce_object(pages: DataFrame, table: str,
     return r.select(*STAMP, *[_typed_field(f, t).alias(f.lower()) for f, t in fields.items()])
 
 
+# Source of the landed planning pages -> table.
+PLANNING_SOURCES = {"planning_assets": "salesforce_fixed_asset__c", "planning_locations": "salesforce_krow__location__c",
+                    "planning_domains": "salesforce_domain__c", "planning_teams": "salesforce_krow__team__c"}
+
+
+def ingest_planning_object(pages: DataFrame, source: str) -> DataFrame:
+    """The typed records of one planning source; records repeated within an upload count once."""
+    fields = SALESFORCE_OBJECTS[PLANNING_SOURCES[source]]
+    r = page_records(pages, [source], distinct_pages=False)
+    return (r.select(*STAMP, *[_typed_field(f, t).alias(f.lower()) for f, t in fields.items()], F.md5(F.to_json("rec")).alias("_record"))
+            .dropDuplicates([*STAMP, "_record"]).drop("_record"))
+
+
 def ingest_salesforce(pages: DataFrame) -> dict[str, DataFrame]:
     """All five resource-planning objects by table name."""
     return {table: ingest_salesforce_object(pages, table) for table in SALESFORCE_OBJECTS}

@@ -10,15 +10,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from bulwark.operators import catalogue, enrich, history, insights, scoring
+from bulwark.functions.frames import dedupe
+from bulwark.operators import catalogue, enrich, history, insights, scoring, vendors
 from bulwark.operators.controls import identity, vulnerability
 from bulwark.plans import daily
 from bulwark.plans.posture import DEFAULT_AS_OF, Landing, PostureRun
 from bulwark.session import new_run_dir, work_dir
 from bulwark.sources import pages as page_io
-from bulwark.sources import sinks
-from bulwark.sources.stores import read_store
+from bulwark.sources import batches, sinks
+from bulwark.sources.schemas import COPY_KEYS
+from bulwark.sources.stores import materialize_by, read_store
 from bulwark.sources.tables import Tables, table_path
 from bulwark.streaming.audit_stream import run_audit_history_stream
 
@@ -359,3 +362,48 @@ def blank_run(spark, root):
 
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and value.__module__ == __name__]
+
+
+# Collected vendor pages ------------------------------------------------------
+
+def stamp_batches(spark, root):
+    return batches.stamp_batches(spark, batches.collected_pages(spark, root))
+
+
+def _planning(spark, root, source):
+    """One planning table, stored by tenant and upload date."""
+    Tables(spark, root)
+    table = vendors.ingest_planning_object(batches.collected_pages(spark, root), source)
+    return materialize_by(spark, table, source, {"tenant": F.col("tenancy"), "upload_date": F.to_date("upload_timestamp")})
+
+
+def ingest_planning_assets(spark, root):
+    return _planning(spark, root, "planning_assets")
+
+
+def ingest_planning_locations(spark, root):
+    return _planning(spark, root, "planning_locations")
+
+
+def ingest_planning_domains(spark, root):
+    return _planning(spark, root, "planning_domains")
+
+
+def ingest_planning_teams(spark, root):
+    return _planning(spark, root, "planning_teams")
+
+
+def im03_mfa_enrolled(spark, root):
+    accounts = dedupe(Tables(spark, root)["okta_users"], COPY_KEYS["okta_users"])
+    return identity.im03_mfa_enrolled(accounts, batches.collected_pages(spark, root))
+
+
+def vm_grace_period(spark, root, days: int = 30):
+    """VM01-VM08 of both scanners without findings published in the last ``days`` days."""
+    n = _landing(spark, root)
+    return vulnerability.vm_host_controls_cs(n.cs_hosts, n.cs_vulnerabilities, n.cs_remediation, published_days=days).unionByName(
+        vulnerability.vm_host_controls_tenable(n.tenable_assets, n.tenable_vulns, published_days=days))
+
+
+def control_regressions(spark, root):
+    return insights.control_regressions(apply_exceptions(spark, root))

@@ -10,9 +10,9 @@ as it was, and a rerun computes the same increment again.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,6 +100,19 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return read_store(spark, path, df.schema).select(*df.columns)
 
 
+def materialize_by(spark: SparkSession, df: DataFrame, name: str, folders: Mapping[str, Column]) -> DataFrame:
+    """Like ``materialize``, with one folder for each value of the columns ``folders``.
+
+    Those columns exist only as folder names, so all columns of ``df`` come
+    back exactly as they were.
+    """
+    from bulwark.session import new_run_dir
+
+    path = new_run_dir(spark, name)
+    df.withColumns(dict(folders)).write.partitionBy(*folders).parquet(path)
+    return read_store(spark, path, df.schema)
+
+
 def publish_append(spark: SparkSession, store: str, increment: DataFrame,
                    partition_by: Sequence[str] = ()) -> int:
     """Add ``increment`` to the history ``store`` in one step; return its row count."""
