@@ -70,7 +70,7 @@ def vm_host_controls_cs(hosts: DataFrame, vulnerabilities: DataFrame, remediatio
                         published_days: int = 0) -> DataFrame:
     """VM01-VM08 on endpoint-sensor hosts.
 
-    A finding counts once per remediation row; the action decides OS versus
+    A finding counts once per remediation row of its upload; the action decides OS versus
     application, and a finding without remediation is in no class.
     ``published_days`` > 0 ignores findings published fewer days ago.
     """
@@ -82,19 +82,18 @@ def vm_host_controls_cs(hosts: DataFrame, vulnerabilities: DataFrame, remediatio
     f = latest_per_day(vulnerabilities)
     if published_days:
         f = f.filter(day_age("published_on") > published_days)
-    f = f.select("tenancy", day.alias("_day"), "id", F.col("agent_id").alias("device_id"),
+    f = f.select("tenancy", "upload_timestamp", day.alias("_day"), "id", F.col("agent_id").alias("device_id"),
                  "has_exploit", "has_patch")
     action = F.col("action")
     is_os = F.lit(False)
     for prefix in OS_ACTION_PREFIXES:
         is_os = is_os | action.startswith(prefix)
     is_app = action.isNotNull() & ~is_os
-    per_finding = (latest_per_day(remediation)
-                   .groupBy("tenancy", day.alias("_day"), "id")
+    per_finding = (remediation.groupBy("tenancy", "upload_timestamp", "id")
                    .agg(F.count_if(is_os).alias("n_os"), F.count_if(is_app).alias("n_app"),
                         F.max(F.when(is_os, action)).alias("os_action"),
                         F.max(F.when(is_app, action)).alias("app_action")))
-    fr = f.join(per_finding, ["tenancy", "_day", "id"])
+    fr = f.join(per_finding, ["tenancy", "upload_timestamp", "id"])
     aggs = []
     for metric, exploit, patch, kind in VM_CLASSES:
         test = _class_test(exploit, patch, legacy_exploit_filter)
