@@ -17,14 +17,37 @@ from pyspark.sql import functions as F
 
 from bulwark.sources.stores import materialize
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}"
+# Scripts written without spaces: their letters are part of an address only among themselves.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+LOCAL = rf"[\p{{L}}\p{{M}}\p{{N}}_.%+\-&&[^{UNSPACED}]]"
+LABEL = r"[\p{L}\p{M}\p{N}_-]+"
+EMAIL = (rf"(?:(?<!{LOCAL}){LOCAL}++|(?<![{UNSPACED}])[{UNSPACED}]++)"
+         rf"@{LABEL}(?:\.{LABEL})*\.(?:xn--[A-Za-z0-9-]+|[A-Za-z]{{2,}}|[\p{{L}}\p{{M}}]{{2,}})")
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.]*\d)"
-PHONE = r"(?<!\w)\+?\d{1,3}[ .-]\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)|(?<!\w)\(\d{3}\) \d{3}-\d{4}(?!\w)"
+
+# Telephone numbers: by their count of digits after + or a leading 0, else also by how the digits are grouped.
+SIGN = r"[ ./\u00a0\u202f\u2010-\u2013-]"
+GAP = rf"[()]?{SIGN}{{0,3}}[()]?"
+END = r"(?!(?!x\d)\w|[.-]\d)"
+DATE = r"\d{1,2}[./-]\d{1,2}[./-](?:19|20)\d\d(?!\d)"
+ROUND = r"\d{1,3}(?:[ .\u00a0\u202f]000)+(?!\d)"
+PHONE = "(?=[+(\\d])(?<!\\w)(?:" + "|".join((
+    rf"\+(?!{ROUND})\(?\d(?:{GAP}\d){{6,14}}{END}",
+    r"(?<!\d[.,])(?<!\w-)(?:" + "|".join((
+        rf"00{SIGN}?[1-9](?:{GAP}\d){{8,13}}",
+        rf"(?!{DATE})\(?0\)?{SIGN}?[1-9](?:{GAP}\d){{7,10}}",
+        rf"(?:1{SIGN}?)?(?:\(\d{{3}}\){SIGN}?|\d{{3}}{SIGN})\d{{3}}{SIGN}?\d{{4}}",
+        rf"[78]{SIGN}?\(?\d{{3}}\)?{SIGN}?\d{{3}}{SIGN}?\d\d{SIGN}?\d\d",
+        r"1?[2-9]\d{9}",
+        rf"[6-9]\d(?:\d(?:[ -](?!000)\d{{3}}){{2}}|\d(?:{SIGN}\d\d){{3}}|{SIGN}\d{{3}}(?:{SIGN}\d\d){{2}})",
+    )) + f"){END}",
+    r"\+?\d{1,3}[ .-]\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
+)) + ")"
 NUMBER = r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\w-])"
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "г-н")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "г-жа")
 NAME = rf"(?<!\w)(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}[\p{{L}}-]+(?: \p{{Lu}}[\p{{L}}-]+)?"
-PERSONAL = "|".join((EMAIL, IP, PHONE, NUMBER, NAME))
+PERSONAL = "|".join((EMAIL, IP, NUMBER, PHONE, NAME))
 
 # First names by gender and surnames, in Latin and in Cyrillic letters.
 NAMES = {

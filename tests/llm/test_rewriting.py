@@ -59,6 +59,25 @@ def test_surrogates_keep_identity_and_form(spark):
     assert replace_personal_data(spark, df.limit(0), "key").count() == 0
 
 
+def test_common_forms_of_addresses_and_telephone_numbers_are_replaced(spark):
+    # Addresses and numbers here are made up for the test.
+    phones = ["555-123-4567", "(415)555-0134", "+442071838750", "+49 30 1234567", "+33 1 42 68 53 00", "030 / 1234567", "01.42.68.53.00",
+              "0049 30 1234567", "+44 (0)20 7183 8750", "4155550134", "8 (912) 345-67-89", "612 345 678", "91 234 56 78", "1-415-555-0134"]
+    mails = ["rené@example.fr", "anna@müller.example", "jörg.klein@example.de", "иван@пример.рф", "用户@例子.中国"]
+    rows = [(i, f"Write to {mention}, please.") for i, mention in enumerate(phones + mails)]
+    kept = ["on 2024-05-17 10:30", "on 01.02.2024 10:30", "2019 2020 2021", "about +10 000 000 or 750 000 000", "e is 2.7182818284", "in 1700000000",
+            "ISBN 978-0-306-40615-7", "0.0123456789"]
+    rows += [(100 + i, text) for i, text in enumerate(kept)] + [(200, "请联系ann@example.com谢谢")]
+    found = {r["doc_id"]: r["text"] for r in replace_personal_data(spark, spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for i, phone in enumerate(phones):
+        form = re.sub(r"\d", "#", phone)
+        assert re.sub(r"\d", "#", found[i]) == f"Write to {form}, please." and phone not in found[i]
+    for i, mail in enumerate(mails, len(phones)):
+        assert re.fullmatch(r"Write to \w+@example\.(com|net|org), please\.", found[i], re.ASCII), mail
+    assert [found[100 + i] for i in range(len(kept))] == kept
+    assert re.fullmatch(r"请联系[a-z]+@example\.(com|net|org)谢谢", found[200]) and "ann@" not in found[200]
+
+
 def test_sources_reach_their_weights(spark):
     df = spark.createDataFrame([(i, "word " * 10, "big" if i % 10 else None) for i in range(5000)] + [(None, None, "big"), (1, "", "big")],
                                "doc_id long, text string, source string")
