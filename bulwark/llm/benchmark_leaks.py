@@ -8,6 +8,7 @@ smallest edit distance of the whole item.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 import pandas as pd
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 PIECE_CHARS = 16
 BLOCK_CHARS = 8_000_000
+# Letters of scripts written without spaces: Thai to Tibetan, Burmese, Khmer, kana and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 LEAKS = "array<struct<item:string,distance:int>>"
 
 
@@ -41,8 +44,15 @@ def error_budget(item: str) -> int:
 
 
 def pieces(item: str) -> list[tuple[int, str]]:
-    """(offset, piece) of as many equal pieces as the item may have edits, and one more."""
+    """(offset, piece) of as many equal pieces as the item may have edits, and one more.
+
+    An item that may have no edits is one piece with the spaces around it, so
+    it is not found inside words.  Scripts without spaces need none.
+    """
     count = error_budget(item) + 1
+    if count == 1:
+        before, after = ("" if UNSPACED.match(char) else " " for char in (item[0], item[-1]))
+        return [(-len(before), before + item + after)]
     cuts = [len(item) * i // count for i in range(count + 1)]
     return [(s, item[s:e]) for s, e in zip(cuts, cuts[1:])]
 
@@ -96,7 +106,7 @@ class LeakFinder:
         """(item, smallest distance met) of every item within its error budget."""
         found: dict[int, int] = {}
         tried: set[tuple[int, int]] = set()
-        text = plain(text)
+        text = f" {plain(text)} "
         for end, (length, places) in self.automaton().iter(text) if len(self.automaton()) else ():
             for i, offset in places:
                 start = end - length + 1 - offset
@@ -117,7 +127,7 @@ def leaks(benchmark: DataFrame, text: Column, item_col: str = "item_id", item_te
 
     Items are compared by letters and digits in lower case.  Items and texts
     that are null or have neither hold and match nothing; items of less than
-    32 characters must occur unchanged.  The benchmark is handed to the tasks
+    32 characters must occur unchanged and as whole words.  The benchmark is handed to the tasks
     in blocks of BLOCK_CHARS characters at most (or one longer item).
     """
     blocks: list[list[tuple[str, str]]] = [[]]

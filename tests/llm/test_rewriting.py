@@ -6,7 +6,7 @@ import random
 import re
 
 import corpus_pipeline
-from bulwark.llm.benchmark_leaks import error_budget, find_leaks, least_distance, plain
+from bulwark.llm.benchmark_leaks import drop_leaking, error_budget, find_leaks, least_distance, plain
 from bulwark.llm.source_mix import mix_sources
 from bulwark.llm.surrogates import replace_personal_data
 from bulwark.llm.url_rules import SITE_RULES, judge_urls
@@ -120,6 +120,14 @@ def test_edited_items_are_found(spark, sf001):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_match_whole_words_only(spark):
+    benchmark = spark.createDataFrame([("a", "No."), ("b", "北京大学")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "I know nothing now"), (2, "No"), (3, "He said: no!"), (4, "no-one, piano"), (5, "他在北京大学学习"), (6, "casino")],
+                                 "doc_id long, text string")
+    assert sorted(map(tuple, find_leaks(docs, benchmark).collect())) == [(2, "a", 0), (3, "a", 0), (4, "a", 0), (5, "b", 0)]
+    assert {r["doc_id"] for r in drop_leaking(docs, benchmark).collect()} == {1, 6}
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
