@@ -1,10 +1,11 @@
 """Secrets in texts: fixed patterns and a linear-chain conditional random field.
 
 The random field tags white-space separated tokens as the begin of a secret,
-the inside of one or neither.  It sees each token's shape and length, those
-of its neighbours, and how technical the whole text is.  It learns from
-windows around the places that the fixed patterns find in a bounded sample,
-and then also finds secrets that no fixed pattern describes.
+the inside of one or neither.  It sees each token's shape and length, whether
+it stands in a quotation of several tokens, the same of its neighbours, and how
+technical the whole text is.  It learns from windows around the places that the
+fixed patterns find in a bounded sample, also with passphrases and wrapped keys
+put there, and then finds secrets that no fixed pattern describes.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 OUTSIDE, BEGIN, INSIDE = range(3)
 LENGTHS = np.array([6, 12, 20, 32])
 NAMES_SECRET = re.compile(r"pass|pwd|secret|token|key|credential|auth", re.IGNORECASE)
-SHAPES, PLAIN, MIXED = 9, 3, 7
+QUOTED = re.compile(r"""(?<![^\s=:(\[{,])(["'`])(?=\S)(?:(?!\1)[^\n]){1,200}\1(?!\w)""")
+SHAPES, SIGN, NAME, PLAIN, MIXED = 12, 1, 2, 3, 7
+FIRST_QUOTED, NEXT_QUOTED, NAMED_QUOTED = 9, 10, 11
 CLASSES = SHAPES * (len(LENGTHS) + 1) + 1  # the last stands for the text's ends
 TECHNICAL = np.array([0.01, 0.05, 0.2])
 MEMO_WORDS = 1_000_000
@@ -77,6 +81,20 @@ class WordClasses(dict):
         return found
 
 
+def mark_quoted(text: str, classes: np.ndarray) -> np.ndarray:
+    """The classes, with those of their own for the tokens of quotations of several tokens."""
+    found = [m.span() for m in QUOTED.finditer(text) if len(m[0].split()) > 1]
+    if not found:
+        return classes
+    starts, marked = np.array([m.start() for m in re.finditer(r"\S+", text)]), classes.copy()
+    for start, end in found:
+        first, last = np.searchsorted(starts, [start, end - 1], "right") - 1
+        named = NAMES_SECRET.search(text, starts[first], start)
+        marked[first:last + 1] = NEXT_QUOTED * (len(LENGTHS) + 1)
+        marked[first] = (NAMED_QUOTED if named else FIRST_QUOTED) * (len(LENGTHS) + 1)
+    return marked
+
+
 def technical_level(classes: np.ndarray) -> int:
     """How many of a text's tokens are neither words nor punctuation, in four steps."""
     shapes = classes // (len(LENGTHS) + 1)
@@ -105,14 +123,19 @@ class RandomField:
     def decode(self, classes: np.ndarray, level: int) -> np.ndarray:
         """The best sequence of tags (Viterbi).
 
-        Changing one tag changes two steps at most, so a token whose score
-        for "outside" leads by more than that is outside in the best sequence;
-        only the stretches between such tokens need the recursion.
+        A stretch of other tags is in the best sequence only if its scores and
+        steps outweigh those of "outside" all along.  Tokens that no such
+        stretch can hold are outside; only the others need the recursion.
         """
         padded = np.pad(classes, 2, constant_values=CLASSES - 1)
         lead = self.lead[-1][level] + sum(of[padded[2 + offset:2 + offset + len(classes)]]
                                           for of, offset in zip(self.lead, self.OFFSETS))
-        unsure = np.flatnonzero(lead <= 2 * np.ptp(self.steps))
+        steps = self.steps - self.steps[OUTSIDE, OUTSIDE]
+        within = steps[1:, 1:].max()
+        ends = max(steps[OUTSIDE, 1:].max(), 0) + max(steps[1:, OUTSIDE].max(), 0)
+        sums = np.append(0, np.cumsum(lead - within))
+        least = np.minimum.accumulate(sums[:0:-1])[::-1] - np.maximum.accumulate(sums[:-1])
+        unsure = np.flatnonzero(least <= ends - within + 1e-6)
         tags = np.zeros(len(classes), np.int8)
         for run in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1) if len(unsure) else []:
             before, after = run[0] > 0, run[-1] + 1 < len(classes)
@@ -180,6 +203,32 @@ def _in_prose(classes: np.ndarray, tags: np.ndarray, length: int) -> np.ndarray:
     return np.where(tags > 0, MIXED * steps + length, plain)
 
 
+def _replaced(near: np.ndarray, own: np.ndarray, at: int, before: tuple[int, ...], shapes: list[int], tagged: bool):
+    """Classes and tags of a window with tokens of other ``shapes`` in place of the one at ``at``."""
+    steps = len(LENGTHS) + 1
+    classes = np.concatenate([near[:at + 2], np.array(shapes) * steps, near[at + 3:]])[:len(near)]
+    classes[at + 2 - len(before):at + 2] = np.array(before, np.int64) * steps + [len(shapes) // 2 % 2 * (shape == NAME) for shape in before]
+    tags = [BEGIN] + [INSIDE] * (len(shapes) - 1) if tagged else [OUTSIDE] * len(shapes)
+    return classes, np.concatenate([own[:at], tags, own[at + 1:]])[:len(own)].astype(np.int64)
+
+
+def _of_several_tokens(near: np.ndarray, own: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The same place with passphrases and wrapped keys; without a secret, with harmless quotations."""
+    quoted = lambda first, n: [first] + [NEXT_QUOTED] * (n - 1)
+    if not own.any():
+        return [_replaced(near, own, WINDOW // 2, (PLAIN, NAME), [PLAIN] * 2, False)] + [
+            _replaced(near, own, WINDOW // 2, before, quoted(FIRST_QUOTED, n), False)
+            for before in ((), (PLAIN, SIGN)) for n in (2, 5)]
+    at = int(np.flatnonzero(own)[0])
+    found = [_replaced(near, own, at, before, quoted(first, n), True) for n in (2, 3, 5, 6)
+             for before, first in (((NAME, SIGN), FIRST_QUOTED), ((PLAIN, NAME), FIRST_QUOTED), ((PLAIN, PLAIN), NAMED_QUOTED))]
+    for before, n, length in product(((), (PLAIN, NAME)), (1, 2, 3, 5), (2, 4)):
+        classes, tags = _replaced(near, own, at, before, [MIXED] * n, True)
+        classes[at + 2:at + 2 + n] += length
+        found.append((classes, tags))
+    return found
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of token classes and tags around base spans, and one from each text's middle."""
     memo = WordClasses()
@@ -197,11 +246,13 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first, last = np.searchsorted(starts, [value_start, end - 1], "right") - 1
                 tags[first:last + 1] = INSIDE
                 tags[first] = BEGIN
-            padded, level = np.pad(classes, 2, constant_values=CLASSES - 1), technical_level(classes)
+            level = technical_level(classes)
+            padded = np.pad(mark_quoted(text, classes), 2, constant_values=CLASSES - 1)
             for at in {len(words) // 2, *np.flatnonzero(tags == BEGIN)[:8].tolist()}:
                 at = min(max(0, at - WINDOW // 2), len(words) - WINDOW)
                 near, own = padded[at:at + WINDOW + 4], tags[at:at + WINDOW]
                 out.append((near, own, level))
+                out += [(*window, level) for window in _of_several_tokens(near, own)]
                 if own.any():
                     out += [(_in_prose(near, np.pad(own, 2), length), own, level) for length in (2, 3, 4)]
         if out:
@@ -252,19 +303,23 @@ def _scan(batches: Iterator[pa.RecordBatch], field: RandomField) -> Iterator[pa.
 
 
 def _tagged(text: str, known: list[tuple[int, int, int]], field: RandomField, memo: WordClasses) -> list[tuple[int, int, int]]:
-    """Spans of the random field that touch none of the known ones."""
+    """Spans of the random field, cut at the tokens that known spans touch."""
     words = text.split()
     classes = np.fromiter(map(memo.__getitem__, words), np.int64, len(words))
-    tags = field.decode(classes, technical_level(classes))
+    tags = field.decode(mark_quoted(text, classes), technical_level(classes))
     if not tags.any():
         return []
     spans: list[tuple[int, int, int]] = []
-    for tag, last, word in zip(tags, np.append(0, tags), re.finditer(r"\S+", text)):
-        if tag == INSIDE and last != OUTSIDE:
+    open_ = False
+    for tag, word in zip(tags, re.finditer(r"\S+", text)):
+        if tag == OUTSIDE or any(word.start() < e and s < word.end() for s, _, e in known):
+            open_ = False
+        elif tag == INSIDE and open_:
             spans[-1] = (spans[-1][0], 3, word.end())
-        elif tag != OUTSIDE:
+        else:
             spans.append((word.start(), 3, word.end()))
-    return [(s, k, e) for s, k, e in spans if not any(s < y and x < e for x, _, y in known)]
+            open_ = True
+    return spans
 
 
 def span_digest(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
