@@ -13,6 +13,7 @@ from bulwark.llm.secret_scan import find_secrets, span_digest
 from bulwark.llm.source_mix import mix_sources
 from bulwark.llm.surrogates import replace_personal_data
 from bulwark.llm.text_dedup import link_texts
+from bulwark.llm.token_alignment import align_tokens, rate_links
 from bulwark.llm.token_counts import count_tokens
 from bulwark.llm.toxicity import score_toxicity
 from bulwark.llm.url_rules import judge_urls
@@ -46,6 +47,18 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
                         new_run_dir(spark, "token-counts"))
 
 
+def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary line up in every document.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(_table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = rate_links(spark, aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select(F.col("doc_id").cast("long"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return judge_urls(spark, _table(spark, root, "pages"))
