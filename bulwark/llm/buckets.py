@@ -56,7 +56,7 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, l
         edges = _edges(table)
         rest = table.slice(edges[-2])
         if len(edges) > 2:
-            yield table, _pairs(edges[:-1])
+            yield table.slice(0, edges[-2]), _pairs(edges[:-1])
     if rest is not None:
         yield rest, _pairs([0, rest.num_rows])
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bulwark.llm.benchmark_leaks import find_leaks
 from bulwark.llm.language_id import identify_languages
+from bulwark.llm.repeated_passages import remove_repeats
 from bulwark.llm.secret_scan import find_secrets, span_digest
 from bulwark.llm.source_mix import mix_sources
 from bulwark.llm.surrogates import replace_personal_data
@@ -47,6 +48,12 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
                         new_run_dir(spark, "token-counts"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur more than once."""
+    left = remove_repeats(spark, _table(spark, root, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of a byte-level and of a piece vocabulary line up in every document.
 
