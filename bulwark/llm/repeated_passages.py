@@ -28,11 +28,13 @@ from xxhash import xxh64_intdigest
 
 from bulwark.llm.buckets import whole_cells
 from bulwark.llm.shingles import mix
-from bulwark.sources.stores import materialize
+from bulwark.session import new_run_dir
+from bulwark.sources.stores import materialize, remove_own_folder
 
 SEED_WORDS = 12
 FACTOR = 0x9E3779B97F4A7C15
 SHARE_OF_HOT_SEED = 10_000
+SEED_SCHEMA = "row binary, seed long, n int"
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -54,8 +56,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         raise ValueError(f"window must be {SEED_WORDS} or more")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     given = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("row", _row_key())
-    seeds = materialize(spark, given.select("row", "text").mapInArrow(
-        lambda batches: _seeds(batches, window), "row binary, seed long, n int"), "passage-seeds")
+    seed_folder = new_run_dir(spark, "passage-seeds")
+    given.select("row", "text").mapInArrow(lambda batches: _seeds(batches, window), SEED_SCHEMA).write.parquet(seed_folder)
+    seeds = spark.read.schema(SEED_SCHEMA).parquet(seed_folder)
     wanted = _recurring(spark, seeds).groupBy("row").agg(
         F.collect_set(F.struct("seed", F.ceil(F.col("n") / seed_stretches).cast("int").alias("shares"))).alias("seeds"))
     stretches = (given.select("row", "text").join(wanted, "row")
@@ -65,6 +68,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     found = materialize(spark, stretches.repartition("cell").sortWithinPartitions("cell").mapInArrow(
         lambda batches: _located(batches, window),
         "row binary, start int, end int, window long, times int"), "repeated-places")
+    remove_own_folder(spark, seed_folder)
 
     single = found.where("times = 1")
     again = found.where("times is not null").groupBy("window").agg(F.sum("times").alias("all")).where("all > 1").select("window")
