@@ -6,9 +6,10 @@
    signatures are compared batch by batch, and a pair is dropped as soon as
    the posterior probability that it is similar enough falls below ``miss``.
 3. Survivors are verified on the full shingle sets.  Each text is first
-   verified against its most similar smaller neighbour; then, between groups
-   that are still apart, all remaining survivors.  Links inside a group that
-   is already connected change no result and are not spelled out.
+   verified against its most similar smaller neighbour.  Then survivors of groups that are
+   still apart are verified where they meet, until their groups are joined or
+   none is left.  Links inside a group that is already connected change no
+   result and are not spelled out, so a cell of n texts gives n - 1 links at most.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from bulwark.sources.stores import materialize
 
 HASHES = 256
 BATCH = 32
+CELL_SCHEMA = "cell long, side int, id long, label long, band int, signature binary"
 SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -92,7 +94,7 @@ def link_texts(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", tex
     signed = members.join(distinct.select("id", "signature"), "id")
 
     nearest = materialize(spark, sorted_cells(in_cells(spark, signed.withColumn("label", F.col("id")))).mapInArrow(
-        lambda batches: _candidates(batches, rows, threshold, miss, True), "a long, b long, alike int"), "nearest-texts")
+        lambda batches: _nearest(batches, rows, threshold, miss), "a long, b long, alike int"), "nearest-texts")
     first = nearest.where("b is not null").groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
     wanted = nearest.select(F.col("a").alias("id")).distinct()
     sets = materialize(spark, given.join(wanted, "id").mapInArrow(
@@ -103,9 +105,10 @@ def link_texts(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", tex
 
     apart = (signed.join(wanted, "id").join(labels, F.col("id") == F.col("node"), "left")
              .withColumn("label", F.coalesce("component", "id")).drop("node", "component"))
-    rest = sorted_cells(in_cells(spark, apart)).mapInArrow(
-        lambda batches: _candidates(batches, rows, threshold, miss, False), "a long, b long, alike int")
-    more = _verified(materialize(spark, rest.select("a", "b"), "remaining-texts"), sets, percent)
+    open_ = materialize(spark, sorted_cells(in_cells(spark, apart)).mapInArrow(
+        lambda batches: _still_apart(batches, rows, threshold, miss), CELL_SCHEMA), "texts-apart")
+    more = open_.join(sets, "id").repartition("cell").sortWithinPartitions("cell").mapInArrow(
+        lambda batches: _joining_links(batches, rows, threshold, miss, percent), "a long, b long")
     labels = connected_components(spark, links.union(more))
 
     groups = (distinct.join(labels, F.col("id") == F.col("node"), "left")
@@ -151,53 +154,92 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], rows: int, threshold: float, miss: float,
-                nearest: bool) -> Iterator[pa.RecordBatch]:
+def _candidates(table: pa.Table, cells: list[tuple[int, int]], rows: int, threshold: float,
+                miss: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of each cell that have different labels and survive every batch of hashes.
 
-    A pair is reported in the first band it shares.  With ``nearest``, each
-    text is reported once with its most similar smaller partner, or null if
-    all its partners are larger.
+    Yields the cell's first row, and of all its pairs the row with the larger
+    id, the one with the smaller id (both counted from the first) and the
+    number of equal hashes.  A pair is found only in the first band it shares.
     """
     bounds = least_matches(threshold, miss)
+    ids, labels, bands, side = (table[c].to_numpy() for c in ("id", "label", "band", "side"))
+    signatures = as_matrix(table["signature"], "u1")
+    for s, e in cells:
+        x, of = signatures[s:e], ids[s:e]
+        open_ = (of[:, None] > of[None, :]) & (labels[s:e, None] != labels[None, s:e])
+        if side[s:e].any():
+            open_ &= side[s:e, None] != side[None, s:e]
+        i, j = np.nonzero(open_)
+        alike = np.zeros(len(i), np.int32)
+        for n, least in enumerate(bounds):
+            if not len(i):
+                break
+            alike += (x[i, n * BATCH:(n + 1) * BATCH] == x[j, n * BATCH:(n + 1) * BATCH]).sum(axis=1, dtype=np.int32)
+            i, j, alike = (v[alike >= least] for v in (i, j, alike))
+        if len(i):
+            new = np.ones(len(i), bool)
+            for earlier in range(bands[s]):
+                at = slice(earlier * rows, (earlier + 1) * rows)
+                new &= (x[i, at] != x[j, at]).any(axis=1)
+            i, j, alike = i[new], j[new], alike[new]
+        if len(i):
+            yield s, i, j, alike
+
+
+def _nearest(batches: Iterator[pa.RecordBatch], rows: int, threshold: float, miss: float) -> Iterator[pa.RecordBatch]:
+    """Each text of a cell with its most similar smaller partner, or null if all its partners are larger."""
     for table, cells in whole_cells(batches):
         out: list[tuple] = []
-        ids, labels, bands, side = (table[c].to_numpy() for c in ("id", "label", "band", "side"))
-        signatures = as_matrix(table["signature"], "u1")
-        for s, e in cells:
-            x, of = signatures[s:e], ids[s:e]
-            open_ = (of[:, None] > of[None, :]) & (labels[s:e, None] != labels[None, s:e])
-            if side[s:e].any():
-                open_ &= side[s:e, None] != side[None, s:e]
-            i, j = np.nonzero(open_)
-            alike = np.zeros(len(i), np.int32)
-            for n, least in enumerate(bounds):
-                if not len(i):
-                    break
-                alike += (x[i, n * BATCH:(n + 1) * BATCH] == x[j, n * BATCH:(n + 1) * BATCH]).sum(axis=1, dtype=np.int32)
-                i, j, alike = (v[alike >= least] for v in (i, j, alike))
-            if len(i):
-                new = np.ones(len(i), bool)
-                for earlier in range(bands[s]):
-                    at = slice(earlier * rows, (earlier + 1) * rows)
-                    new &= (x[i, at] != x[j, at]).any(axis=1)
-                i, j, alike = i[new], j[new], alike[new]
-            if not len(i):
-                continue
-            if nearest:
-                order = np.lexsort((of[j], alike, i))
-                last = order[np.append(np.diff(i[order]) != 0, True)]
-                alone = np.setdiff1d(j, i)
-                out.append((of[i[last]], of[j[last]], alike[last]))
-                out.append((of[alone], of[alone], np.zeros(len(alone), np.int32)))
-            else:
-                out.append((of[i], of[j], alike))
+        ids = table["id"].to_numpy()
+        for s, i, j, alike in _candidates(table, cells, rows, threshold, miss):
+            of = ids[s:]
+            order = np.lexsort((of[j], alike, i))
+            last = order[np.append(np.diff(i[order]) != 0, True)]
+            alone = np.setdiff1d(j, i)
+            out.append((of[i[last]], of[j[last]], alike[last]))
+            out.append((of[alone], of[alone], np.zeros(len(alone), np.int32)))
         if out:
             a, b, alike = (np.concatenate(c) for c in zip(*out))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b, mask=a == b),
                                               pa.array(alike.astype(np.int32))], ["a", "b", "alike"])
 
 
+def _still_apart(batches: Iterator[pa.RecordBatch], rows: int, threshold: float, miss: float) -> Iterator[pa.RecordBatch]:
+    """The rows of each cell that have a candidate of another label."""
+    for table, cells in whole_cells(batches):
+        found = [s + np.union1d(i, j) for s, i, j, _ in _candidates(table, cells, rows, threshold, miss)]
+        if found:
+            names = ["cell", "side", "id", "label", "band", "signature"]
+            yield from table.select(names).take(pa.array(np.concatenate(found))).combine_chunks().to_batches()
+
+
+def _joining_links(batches: Iterator[pa.RecordBatch], rows: int, threshold: float, miss: float,
+                   percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that join the labels of each cell, verified on the full sets, the most similar candidates first."""
+    for table, cells in whole_cells(batches):
+        ids, labels, sets = table["id"].to_numpy(), table["label"].to_numpy(), table["shingles"]
+        links = []
+        for s, i, j, alike in _candidates(table, cells, rows, threshold, miss):
+            group = np.unique(labels[s:s + max(i.max(), j.max()) + 1], return_inverse=True)[1]
+            held: dict[int, np.ndarray] = {}
+            order = np.argsort(-alike, kind="stable")
+            i, j = i[order], j[order]
+            while len(i):
+                a, b = int(i[0]), int(j[0])
+                x, y = (held[k] if k in held else held.setdefault(k, sets[s + k].values.to_numpy()) for k in (a, b))
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                if 100 * common >= percent * (len(x) + len(y) - common):
+                    links.append((ids[s + a], ids[s + b]))
+                    group[group == group[a]] = group[b]
+                    apart = group[i] != group[j]
+                    i, j = i[apart], j[apart]
+                else:
+                    i, j = i[1:], j[1:]
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
     """Keep the row with the smallest id of every near-duplicate group, with all its columns.
 

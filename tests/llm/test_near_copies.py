@@ -6,6 +6,8 @@ import random
 
 import numpy as np
 
+from bulwark.llm import text_dedup
+from bulwark.llm.components import connected_components
 from bulwark.llm.shingles import shingle_set
 from bulwark.llm.text_dedup import keep_one_of_each, link_texts
 from bulwark.llm.vector_dedup import link_vectors
@@ -78,3 +80,29 @@ def test_one_of_each_group_stays(spark):
     kept = keep_one_of_each(spark, df)
     assert kept.columns == df.columns
     assert sorted((r["doc_id"] or 0, r["n"]) for r in kept.collect()) == [(0, "d"), (1, "b"), (3, "c")]
+
+
+def test_links_grow_with_the_texts_and_not_with_their_pairs(spark, monkeypatch):
+    """Copies of one made-up text with two words changed in each: all are alike or nearly."""
+    written = []
+
+    def counted(session, links):
+        written.append(links.count())
+        return connected_components(session, links)
+
+    monkeypatch.setattr(text_dedup, "connected_components", counted)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    for size in (250, 500):
+        rows = []
+        for i in range(size):
+            words = list(base)
+            for place in rng.sample(range(60), 2):
+                words[place] = f"x{rng.randrange(10_000)}"
+            rows.append((i, " ".join(words)))
+        sets = {i: set(shingle_set(text, 3).tolist()) for i, text in rows}
+        linked = [(a, b) for a in sets for b in sets
+                  if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+        got = link_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=3, percent=85)
+        assert {r["doc_id"]: r["component_id"] for r in got.collect()} == groups(sets, linked)
+        assert written.pop() < 10 * size
