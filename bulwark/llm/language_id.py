@@ -9,7 +9,6 @@ the text as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,10 +21,14 @@ from bulwark.llm.samples import sample_by_label
 
 BUCKETS = 1 << 13
 BITS_PER_LANGUAGE, LEAST_BITS = 4, 15
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str | None) -> bool:
+    """Numerals such as ½ or ③ and signs are no letters."""
+    return next(filter(str.isalpha, text or ""), None) is not None
+
+
 def gram_counts(text: str) -> np.ndarray:
     """Counts of hashed byte n-grams of length 2 to 4 in the lower-cased text, in buckets."""
     data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
@@ -61,7 +64,7 @@ class OutputCodes:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, its share of certainty, whether another one is about as likely)."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, False
         losses = self.losses(features(text))
         chances = np.exp(losses.min() - losses)
@@ -108,7 +111,7 @@ def fit(found: np.ndarray, labels: np.ndarray, rounds: int = 120) -> OutputCodes
 def learn(docs: DataFrame, learn_from: Column, id_col: str, text_col: str, lang_col: str, rows_per_language: int) -> OutputCodes:
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                         F.when(learn_from, F.col(lang_col)).alias("label"))
-    chosen = sample_by_label(given.where("text is not null").select("id", "label"), rows_per_language)
+    chosen = sample_by_label(given.where(F.col("text").rlike(r"\p{L}")).select("id", "label"), rows_per_language)
     rows = given.join(F.broadcast(chosen), ["id", "label"]).select("id", "label", "text").mapInArrow(
         _training_rows, "id string, label string, at array<int>, n array<int>").toPandas().sort_values("id")
     if rows.empty:
@@ -134,8 +137,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, learn_from: Column
     """Predict the language of every text from the text alone.
 
     The classifiers are fitted on at most ``rows_per_language`` rows of each
-    language, among those with ``learn_from`` true (by default all) and a
-    non-null ``lang_col``.  Returns one row per input row: ``id_col``,
+    language, among those with ``learn_from`` true (by default all), a
+    non-null ``lang_col`` and a letter in their text.  Returns one row per input row: ``id_col``,
     ``lang_pred`` (a learned language; ``und`` if the text is null or has no
     letter, or nothing could be learned), ``score`` (0 to 1) and ``ambiguous``.
     Other columns are ignored; ids may be null or repeated.
