@@ -1,9 +1,10 @@
 """Toxicity of texts by a weighted lexicon.
 
 Texts are folded first: look-alike letters and digits that stand for letters
-become plain letters, everything else separates words.  The lexicon holds
-words and beginnings of words, with weights learned from labelled rows, and
-phrases in which they are harmless.  An Aho-Corasick automaton finds them all
+become plain letters, everything else separates words.  Phrases that labelled
+rows hold only where they are clean are learned first.  The lexicon holds
+words and beginnings of words, with weights learned from their places outside
+those phrases.  An Aho-Corasick automaton finds them all
 in one pass; the summed weight, also per length of the text, gives the score.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +40,8 @@ class Folding(dict):
         elif unicodedata.category(char[0]) == "Mn":
             self[code] = ""
         else:
-            plain = "".join(HOMOGLYPHS.get(c, c) for c in unicodedata.normalize("NFKC", char))
+            parts = (c for c in unicodedata.normalize("NFKD", char) if unicodedata.category(c) != "Mn")
+            plain = "".join(HOMOGLYPHS.get(c, c) for c in parts)
             self[code] = plain if plain.isalpha() else " "
         return self[code]
 
@@ -119,52 +121,61 @@ def learn(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str, t
     chosen = sample_by_label(labelled.where(learn_from), rows_per_label)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = texts.join(F.broadcast(chosen), "id")
-    counted = rows.select("label", "text").mapInArrow(_count_patterns, "pattern string, label int, n long")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return Lexicon({}, set())
-    of = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0))
-    telling = (counted.groupBy("pattern").agg(of(1).alias("bad"), of(0).alias("good"))
-               .where((F.col("bad") >= max(3, toxic // 400)) & (F.col("bad") / toxic >= 8 * (F.col("good") + 0.5) / clean))
-               .orderBy(F.desc(F.col("bad") - F.col("good")), F.length("pattern"), "pattern").limit(20_000).collect())
+    least = max(3, toxic // 400)
+    phrases = _counted(rows, frozenset(), phrases_of).where(
+        (F.col("bad") == 0) & (F.col("good") >= 3) & (F.col("good") * toxic >= 3 * clean)).select("pattern").collect()
+    clean_only = frozenset(r["pattern"] for r in phrases)
+    telling = (_counted(rows, clean_only, word_patterns)
+               .where((F.col("bad") >= least) & (F.col("bad") / toxic >= 8 * (F.col("good") + 0.5) / clean))
+               .orderBy(F.desc(F.col("bad") - F.col("good")), F.length("pattern"), "pattern").collect())
     weights: dict[str, float] = {}
     for row in telling:
         if not any(row["pattern"][:n] in weights for n in range(LEAST_STEM + 1, len(row["pattern"]))):
             weights[row["pattern"]] = math.log((row["bad"] + 0.5) / toxic * clean / (row["good"] + 0.5))
-    draft = Lexicon(weights, set())
+    harmless = {p for p in clean_only if not weights.keys().isdisjoint(word_patterns(p.split()))}
+    lexicon = Lexicon(weights, harmless)
     weighed = rows.select("label", "text").mapInArrow(
-        lambda batches: _weigh(batches, draft), "label int, total double, thick double, around array<string>").toPandas()
-    near = {label: Counter(p for places in weighed["around"][weighed["label"] == label] for p in places) for label in (0, 1)}
-    harmless = {phrase for phrase, n in near[0].items() if n >= 3 and not near[1][phrase]}
+        lambda batches: _weigh(batches, lexicon), "label int, total double, thick double").toPandas()
     return Lexicon(weights, harmless, _scale(weighed))
 
 
-def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def phrases_of(words: list[str]) -> set[str]:
+    """All phrases of two words, as they stand in a folded text."""
+    return {f" {a} {b} " for a, b in zip(words, words[1:])}
+
+
+def _counted(rows: DataFrame, without: frozenset[str], patterns_of: Callable[[list[str]], set[str]]) -> DataFrame:
+    """In how many toxic (``bad``) and clean (``good``) rows each pattern stands outside the phrases ``without``."""
+    of = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0))
+    return rows.select("label", "text").mapInArrow(
+        lambda batches: _count_patterns(batches, without, patterns_of), "pattern string, label int, n long").groupBy("pattern").agg(
+        of(1).alias("bad"), of(0).alias("good"))
+
+
+def _count_patterns(batches: Iterator[pa.RecordBatch], without: frozenset[str],
+                    patterns_of: Callable[[list[str]], set[str]]) -> Iterator[pa.RecordBatch]:
     counts = {0: Counter(), 1: Counter()}
     for batch in batches:
         for label, text in zip(batch["label"].to_pylist(), batch["text"]):
             if label in counts:
-                counts[label].update(word_patterns(fold(text.as_py() or "").split()))
+                words = fold(text.as_py() or "").split()
+                if without:
+                    inside = [f" {a} {b} " in without for a, b in zip(words, words[1:])]
+                    words = [w for w, before, after in zip(words, [False, *inside], [*inside, False]) if not before and not after]
+                counts[label].update(patterns_of(words))
     for label, found in counts.items():
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([label] * len(found), pa.int32()),
                                           pa.array(list(found.values()), pa.int64())], ["pattern", "label", "n"])
 
 
 def _weigh(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    """Weights of each text, and the phrases of two words that hold its hits."""
     for batch in batches:
-        totals, around = [], []
-        for value in batch["text"]:
-            totals.append(lexicon.weigh(value.as_py()))
-            words, phrases = fold(value.as_py() or "").split(), set()
-            for at, word in enumerate(words):
-                if not lexicon.weights.keys().isdisjoint(word_patterns([word])):
-                    phrases.update(f" {' '.join(words[s:s + 2])} " for s in (at - 1, at) if 0 <= s < len(words) - 1)
-            around.append(sorted(phrases))
-        total, thick = zip(*totals)
-        yield pa.RecordBatch.from_arrays([batch["label"], pa.array(total), pa.array(thick), pa.array(around, pa.list_(pa.string()))],
-                                         ["label", "total", "thick", "around"])
+        total, thick = zip(*(lexicon.weigh(text.as_py()) for text in batch["text"]))
+        yield pa.RecordBatch.from_arrays([batch["label"], pa.array(total), pa.array(thick)], ["label", "total", "thick"])
 
 
 def _scale(weighed) -> tuple[float, float, float]:
