@@ -3,6 +3,7 @@
 ``daily_run`` writes each stage to a warehouse folder and reads it back, so
 the lineage of every later stage starts at a stored table (a lost executor
 costs a stage, not the run) and every stage can be inspected afterwards.
+Only uploads that the warehouse lacks are normalised.
 History stores only grow, past their high-water marks, so running the same
 day twice leaves every stored table as it was and returns the same scores.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bulwark.operators import catalogue, history, insights, scoring
 from bulwark.plans.parallel import run_concurrently
-from bulwark.plans.posture import DEFAULT_AS_OF, LANDING_TABLES, Landing, PostureRun
+from bulwark.plans.posture import DEFAULT_AS_OF, LANDING_TABLES, Landing, PostureRun, ingest_new_uploads
 from bulwark.session import work_dir
 from bulwark.sources.pages import unreadable_pages
 from bulwark.sources.stores import publish_append, read_history, read_store
@@ -58,15 +59,9 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
 
 
 def _store_normalised(spark: SparkSession, landing: Landing, wh: Warehouse) -> Landing:
-    def store(name: str) -> DataFrame:
-        df = getattr(landing, name)
-        dated = df.withColumn("upload_date", F.to_date("upload_timestamp"))
-        back = write_and_read(spark, dated, wh.normalised(name), ("tenancy", "upload_date"))
-        return back.select(*df.columns)
-
-    for name in NORMALISED_TABLES:
-        getattr(landing, name)
-    stored = run_concurrently({name: (lambda name=name: store(name)) for name in NORMALISED_TABLES})
+    """Take the uploads that the warehouse lacks into every normalised table."""
+    stored = run_concurrently({name: (lambda name=name: ingest_new_uploads(landing.tables, name, wh.normalised(name)))
+                               for name in NORMALISED_TABLES})
     return Landing(landing.tables, stored)
 
 

@@ -22,6 +22,7 @@ from bulwark.plans.parallel import run_concurrently
 from bulwark.sources.schemas import COPY_KEYS
 from bulwark.sources.stores import materialize
 from bulwark.sources.tables import Tables
+from bulwark.sources.uploads import take_uploads
 
 DEFAULT_AS_OF = dt.date(2024, 5, 17)
 
@@ -107,6 +108,27 @@ LANDING_TABLES = (
     "entra_users", "entra_signins", "audit_logs", "tenable_assets", "tenable_vulns",
 )
 
+# The landed table of each normalised one, and the source of its pages if it is made from pages.
+LANDED_FROM = {
+    "okta_users": ("okta_users", None), "okta_devices": ("okta_devices", None),
+    "okta_device_users": ("okta_devices", None), "cs_hosts": ("cs_hosts", None),
+    "cs_vulnerabilities": ("cs_findings", None), "cs_remediation": ("cs_findings", None),
+    "training_enrollments": ("training_enrollments", None),
+    "phish_recipients": ("phish_recipients", None), "domain_scan_results": ("domain_probes", None),
+    "entra_users": ("landed_pages", "entra_users"), "entra_signins": ("landed_pages", "entra_signins"),
+    "audit_logs": ("landed_pages", "entra_audit_logs"),
+    "tenable_assets": ("landed_pages", "tenable_assets"), "tenable_vulns": ("landed_pages", "tenable_vulns"),
+}
+
+
+def ingest_new_uploads(tables: Tables, name: str, store: str) -> DataFrame:
+    """Normalise the uploads that ``store`` lacks and return the whole stored table ``name``."""
+    table, source = LANDED_FROM[name]
+    landed = tables[table] if source is None else tables[table].where(F.col("source") == source)
+    return take_uploads(tables.spark, store, landed, lambda fresh: getattr(
+        Landing(Tables(tables.spark, None, {table: fresh})), name))
+
+
 # Control registry: result name -> function of the normalised inputs.  New
 # controls join the combined results by being added here.
 CONTROLS = {

@@ -16,7 +16,7 @@ from bulwark.functions.frames import dedupe
 from bulwark.operators import catalogue, enrich, history, insights, scoring, vendors
 from bulwark.operators.controls import identity, vulnerability
 from bulwark.plans import daily
-from bulwark.plans.posture import DEFAULT_AS_OF, Landing, PostureRun
+from bulwark.plans.posture import DEFAULT_AS_OF, Landing, PostureRun, ingest_new_uploads
 from bulwark.session import new_run_dir, work_dir
 from bulwark.sources import pages as page_io
 from bulwark.sources import batches, sinks
@@ -36,64 +36,72 @@ def _landing(spark: SparkSession, root: str) -> Landing:
 
 # Normalised source tables ---------------------------------------------------
 
+def _ingested(spark, root, name, store):
+    """Store new uploads of a normalised table, by tenant and upload date, and return the whole table.
+
+    Without ``store`` the table lies in the shared work folder, one for each ``root``.
+    """
+    tables = Tables(spark, root)
+    return ingest_new_uploads(tables, name, store or f"{daily.default_warehouse(spark, root, 'ingested')}/{name}")
+
 def scan_json_pages(spark, root):
     return page_io.scan_json_pages(Tables(spark, root)["landed_pages"])
 
 
-def ingest_okta_users(spark, root):
-    return _landing(spark, root).okta_users
+def ingest_okta_users(spark, root, store=None):
+    return _ingested(spark, root, "okta_users", store)
 
 
-def ingest_okta_devices(spark, root):
-    return _landing(spark, root).okta_devices
+def ingest_okta_devices(spark, root, store=None):
+    return _ingested(spark, root, "okta_devices", store)
 
 
-def ingest_okta_device_users(spark, root):
-    return _landing(spark, root).okta_device_users
+def ingest_okta_device_users(spark, root, store=None):
+    return _ingested(spark, root, "okta_device_users", store)
 
 
-def ingest_cs_hosts(spark, root):
-    return _landing(spark, root).cs_hosts
+def ingest_cs_hosts(spark, root, store=None):
+    return _ingested(spark, root, "cs_hosts", store)
 
 
-def ingest_cs_vulnerabilities(spark, root):
-    return _landing(spark, root).cs_vulnerabilities
+def ingest_cs_vulnerabilities(spark, root, store=None):
+    return _ingested(spark, root, "cs_vulnerabilities", store)
 
 
-def ingest_cs_remediation(spark, root):
-    return _landing(spark, root).cs_remediation
+def ingest_cs_remediation(spark, root, store=None):
+    return _ingested(spark, root, "cs_remediation", store)
 
 
-def ingest_training_enrollments(spark, root):
-    return _landing(spark, root).training_enrollments
+def ingest_training_enrollments(spark, root, store=None):
+    return _ingested(spark, root, "training_enrollments", store)
 
 
-def ingest_domain_scan_results(spark, root):
-    return _landing(spark, root).domain_scan_results
+def ingest_domain_scan_results(spark, root, store=None):
+    return _ingested(spark, root, "domain_scan_results", store)
 
 
-def ingest_entra_users(spark, root):
-    return _landing(spark, root).entra_users
+def ingest_entra_users(spark, root, store=None):
+    return _ingested(spark, root, "entra_users", store)
 
 
-def ingest_entra_signins(spark, root):
-    return _landing(spark, root).entra_signins
+def ingest_entra_signins(spark, root, store=None):
+    return _ingested(spark, root, "entra_signins", store)
 
 
-def ingest_phish_recipients(spark, root):
-    return _landing(spark, root).phish_recipients
+def ingest_phish_recipients(spark, root, store=None):
+    return _ingested(spark, root, "phish_recipients", store)
 
 
-def ingest_audit_logs(spark, root):
-    return _landing(spark, root).audit_logs
+def ingest_audit_logs(spark, root, store=None):
+    return _ingested(spark, root, "audit_logs", store)
 
 
-def ingest_tenable_assets(spark, root):
-    return _landing(spark, root).tenable_assets
+def ingest_tenable_assets(spark, root, store=None):
+    return _ingested(spark, root, "tenable_assets", store)
 
 
-def ingest_tenable_vulns(spark, root):
-    return _landing(spark, root).tenable_vulns
+def ingest_tenable_vulns(spark, root, store=None):
+    return _ingested(spark, root, "tenable_vulns", store)
 
 
 def ingest_row_counts(spark, root):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulwark.session import apply_settings
 from bulwark.sources.pages import page_records
 from bulwark.sources.stores import materialize_by
 from bulwark.sources.tables import table_path
@@ -14,7 +15,12 @@ COLLECTED_PAGES_DDL = ("page_id BIGINT, source STRING, page_no BIGINT, run_start
 
 
 def collected_pages(spark: SparkSession, root: str) -> DataFrame:
-    """The vendor pages under ``root``, stamped and ready for the normalisers."""
+    """The vendor pages under ``root``, stamped and ready for the normalisers.
+
+    Switches the session to the settings the jobs need: without them one
+    repeated key in a record loses its whole page.
+    """
+    apply_settings(spark)
     return stamp_pages(spark.read.schema(COLLECTED_PAGES_DDL).parquet(table_path(root, "vendor_pages")))
 
 
