@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from bulwark.functions.columns import day_age
 from bulwark.functions.frames import latest_per_day
 from bulwark.operators.controls import passed
-from bulwark.operators.normalise import OS_ACTION_PREFIXES
 
 # (metric, exploitable, patchable, class of software)
 VM_CLASSES = (
@@ -65,13 +64,13 @@ def _rows_per_class(hosts: DataFrame, counts: DataFrame, keys: list, resource: s
                        detail.alias("detail"))
 
 
-def vm_host_controls_cs(hosts: DataFrame, vulnerabilities: DataFrame, remediation: DataFrame,
-                        legacy_exploit_filter: bool = False, seen_days: int = SEEN_DAYS,
-                        published_days: int = 0) -> DataFrame:
+def vm_host_controls_cs(hosts: DataFrame, findings: DataFrame, legacy_exploit_filter: bool = False,
+                        seen_days: int = SEEN_DAYS, published_days: int = 0) -> DataFrame:
     """VM01-VM08 on endpoint-sensor hosts.
 
-    A finding counts once per remediation row of its upload; the action decides OS versus
-    application, and a finding without remediation is in no class.
+    ``findings`` are ``normalise.open_findings_with_actions``.  A finding counts once per
+    remediation; the action decides OS versus application, and a finding without
+    remediation is in no class.
     ``published_days`` > 0 ignores findings published fewer days ago.
     """
     day = F.to_date("upload_timestamp")
@@ -79,28 +78,16 @@ def vm_host_controls_cs(hosts: DataFrame, vulnerabilities: DataFrame, remediatio
          .filter(F.col("serial_number").isNotNull() & (day_age("last_seen") < seen_days))
          .withColumn("_day", day)
          .select("tenancy", "_day", "device_id", "serial_number", "upload_timestamp"))
-    f = latest_per_day(vulnerabilities)
+    f = latest_per_day(findings)
     if published_days:
         f = f.filter(day_age("published_on") > published_days)
-    f = f.select("tenancy", "upload_timestamp", day.alias("_day"), "id", F.col("agent_id").alias("device_id"),
-                 "has_exploit", "has_patch")
-    action = F.col("action")
-    is_os = F.lit(False)
-    for prefix in OS_ACTION_PREFIXES:
-        is_os = is_os | action.startswith(prefix)
-    is_app = action.isNotNull() & ~is_os
-    per_finding = (remediation.groupBy("tenancy", "upload_timestamp", "id")
-                   .agg(F.count_if(is_os).alias("n_os"), F.count_if(is_app).alias("n_app"),
-                        F.max(F.when(is_os, action)).alias("os_action"),
-                        F.max(F.when(is_app, action)).alias("app_action")))
-    fr = f.join(per_finding, ["tenancy", "upload_timestamp", "id"])
     aggs = []
     for metric, exploit, patch, kind in VM_CLASSES:
         test = _class_test(exploit, patch, legacy_exploit_filter)
         aggs.append(F.sum(F.when(test, F.col(f"n_{kind}")).otherwise(F.lit(0))).alias(metric))
         aggs.append(F.max(F.when(test & (F.col(f"n_{kind}") > 0), F.col(f"{kind}_action")))
                     .alias(f"{metric}_action"))
-    counts = fr.groupBy("tenancy", "_day", "device_id").agg(*aggs)
+    counts = f.groupBy("tenancy", day.alias("_day"), F.col("agent_id").alias("device_id")).agg(*aggs)
     return _rows_per_class(h, counts, ["tenancy", "_day", "device_id"], "serial_number", True)
 
 

@@ -10,6 +10,8 @@ aggregate would otherwise keep whole structs alive.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,6 +110,28 @@ def ingest_cs_vulnerabilities(findings: DataFrame) -> DataFrame:
     return dedupe(flat, COPY_KEYS["cs_findings"])
 
 
+def open_findings_with_actions(findings: DataFrame) -> DataFrame:
+    """Open findings with the number of operating-system and of application remediations of each.
+
+    Everything comes from the finding's own row, so findings are read once.
+    ``os_action`` and ``app_action`` are the last of the actions in the alphabet.
+    """
+    actions = F.transform(F.coalesce(F.col("remediation.entities.action"), F.array().cast("array<string>")),
+                          lambda a: F.coalesce(a, F.lit("")))
+    is_os = lambda a: reduce(lambda x, y: x | y, [a.startswith(prefix) for prefix in OS_ACTION_PREFIXES])
+    flat = _open_with_cve(findings).select(
+        "tenancy", "upload_timestamp", "id", F.col("aid").alias("agent_id"),
+        parse_utc("cve.published_date", whole_seconds=False).alias("published_on"),
+        (F.coalesce(F.col("cve.exploit_status"), F.lit(0)) >= 90).alias("has_exploit"),
+        F.coalesce(F.col("cve.remediation_level") == "O", F.lit(False)).alias("has_patch"),
+        F.filter(actions, is_os).alias("os"), F.filter(actions, lambda a: ~is_os(a)).alias("app"))
+    counted = flat.select(
+        *[c for c in flat.columns if c not in ("os", "app")],
+        F.size("os").alias("n_os"), F.size("app").alias("n_app"),
+        F.array_max("os").alias("os_action"), F.array_max("app").alias("app_action"))
+    return dedupe(counted, COPY_KEYS["cs_findings"])
+
+
 def ingest_cs_remediation(findings: DataFrame) -> DataFrame:
     """One row per remediation entry of an open finding; text NULLs become ''."""
     f = dedupe(_open_with_cve(findings).select(

@@ -39,11 +39,20 @@ def _json_if_present(path: str) -> Column:
                   F.lit(None).cast("string")).otherwise(text)
 
 
+def _distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """Project records; those repeated within an upload count once."""
+    return (records.select(*STAMP, *columns, F.md5(F.to_json("rec")).alias("_record"))
+            .dropDuplicates([*STAMP, "_record"]).drop("_record"))
+
+
 def ingest_okta_factors(pages: DataFrame) -> DataFrame:
-    """One row per enrolled sign-in factor, with the owning account's id."""
-    r = page_records(pages, ["okta_factors"])
-    return r.select(
-        *STAMP, _get("$.userId").alias("userid"), _get("$.id").alias("id"),
+    """One row per enrolled sign-in factor, from lists of factors with the owning account's id."""
+    lists = _distinct_records(page_records(pages, ["okta_factors"], distinct_pages=False), _get("$.userId").alias("userid"),
+                              F.to_json(F.try_variant_get(_rec(), "$.factors", "variant")).alias("factors"))
+    factors = lists.select(*STAMP, "userid", F.explode(
+        F.try_variant_get(F.try_parse_json("factors"), "$", "array<variant>")).alias("rec")).where(is_object(F.col("rec")))
+    return factors.select(
+        *STAMP, "userid", _get("$.id").alias("id"),
         _get("$.factorType").alias("factor_type"), _get("$.provider").alias("provider"),
         _get("$.vendorName").alias("vendor_name"), _get("$.status").alias("status"),
         _get("$.profile.email").alias("profile_email"),
@@ -106,11 +115,10 @@ PST_COUNTERS = ("scheduled_count", "delivered_count", "opened_count", "clicked_c
                 "data_entered_count", "qr_code_scanned_count", "reported_count", "bounced_count")
 
 
-def ingest_knowbe4_psts(pages: DataFrame) -> DataFrame:
+def ingest_phish_tests(pages: DataFrame) -> DataFrame:
     """One typed row per simulated phishing test; groups and categories as JSON text."""
-    r = page_records(pages, ["knowbe4_psts"])
-    return r.select(
-        *STAMP, _get("$.campaign_id", "long").alias("campaign_id"),
+    return _distinct_records(
+        page_records(pages, ["phish_tests"], distinct_pages=False), _get("$.campaign_id", "long").alias("campaign_id"),
         _get("$.pst_id", "long").alias("pst_id"), _get("$.status").alias("status"),
         _get("$.name").alias("name"), _json_if_present("$.groups").alias("groups"),
         _get("$.phish_prone_percentage", "double").alias("phish_prone_percentage"),
@@ -138,9 +146,16 @@ COMPUTER_FIELDS_AFTER_IP = (
 )
 
 
-def ingest_workspaceone_computers(pages: DataFrame) -> DataFrame:
-    """Computers with a resolved id and the first usable IP address; dates stay text."""
-    r = page_records(pages, ["workspaceone_computers"])
+COMPUTER_FLAGS = ("compromised_status", "is_supervised")
+
+
+def _flag(path: str) -> Column:
+    """True or false only where the record says so without quotes."""
+    return F.when(F.schema_of_variant(F.try_variant_get(_rec(), path, "variant")) == "BOOLEAN", _get(path, "boolean"))
+
+
+def ingest_mdm_computers(pages: DataFrame) -> DataFrame:
+    """Managed computers with a resolved id and the first usable IP address; dates stay text."""
     id_field = F.try_variant_get(_rec(), "$.Id", "variant")
     device_id = F.when(is_object(id_field), _get("$.Id.Value")).otherwise(_get("$.Id"))
     networks = F.try_variant_get(_rec(), "$.device_network_info", "array<variant>")
@@ -148,11 +163,12 @@ def ingest_workspaceone_computers(pages: DataFrame) -> DataFrame:
         F.nullif(F.try_variant_get(n, "$.ip_address", "string"), F.lit("")),
         F.nullif(F.try_variant_get(n, "$.IpAddress", "string"), F.lit(""))))
     ip = F.get(F.filter(candidates, lambda v: v.isNotNull()), 0)
-    return r.select(
-        *STAMP, device_id.alias("device_id"),
+    return _distinct_records(
+        page_records(pages, ["mdm_computers"], distinct_pages=False),
+        F.regexp_replace(device_id, r"^(-?\d+)\.0+$", "$1").alias("device_id"),
         *[_get(f"$.{key}").alias(col) for col, key in COMPUTER_FIELDS.items()],
         ip.alias("ip_address"),
-        *[_get(f"$.{c}").alias(c) for c in COMPUTER_FIELDS_AFTER_IP],
+        *[(_flag if c in COMPUTER_FLAGS else _get)(f"$.{c}").alias(c) for c in COMPUTER_FIELDS_AFTER_IP],
         _get("$.enrollment_user_email_address").alias("enrollment_user_email"),
         _get("$.managed_by").alias("managed_by"), _get("$.time_zone").alias("time_zone"))
 
@@ -180,7 +196,7 @@ def _typed_field(field: str, kind: str) -> Column:
     if kind == "boolean":
         return F.coalesce(_get(f"$.{field}", "boolean"), F.lit(False))
     if kind == "date":
-        return F.to_date(_get(f"$.{field}"), "yyyy-MM-dd")
+        return F.try_to_date(_get(f"$.{field}"), "yyyy-MM-dd")
     raise ValueError(f"unknown field type {kind!r}")
 
 
@@ -198,15 +214,15 @@ def ingest_salesforce_object(pages: DataFrame, table: str,
 
 # Source of the landed planning pages -> table.
 PLANNING_SOURCES = {"planning_assets": "salesforce_fixed_asset__c", "planning_locations": "salesforce_krow__location__c",
-                    "planning_domains": "salesforce_domain__c", "planning_teams": "salesforce_krow__team__c"}
+                    "planning_domains": "salesforce_domain__c", "planning_teams": "salesforce_krow__team__c",
+                    "planning_people": "salesforce_krow__project_resources__c"}
 
 
 def ingest_planning_object(pages: DataFrame, source: str) -> DataFrame:
     """The typed records of one planning source; records repeated within an upload count once."""
     fields = SALESFORCE_OBJECTS[PLANNING_SOURCES[source]]
     r = page_records(pages, [source], distinct_pages=False)
-    return (r.select(*STAMP, *[_typed_field(f, t).alias(f.lower()) for f, t in fields.items()], F.md5(F.to_json("rec")).alias("_record"))
-            .dropDuplicates([*STAMP, "_record"]).drop("_record"))
+    return _distinct_records(r, *[_typed_field(f, t).alias(f.lower()) for f, t in fields.items()])
 
 
 def ingest_salesforce(pages: DataFrame) -> dict[str, DataFrame]:

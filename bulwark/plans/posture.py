@@ -68,6 +68,10 @@ class Landing:
     def cs_remediation(self) -> DataFrame:
         return normalise.ingest_cs_remediation(self.tables["cs_findings"])
 
+    @cached_property
+    def cs_open_findings(self) -> DataFrame:
+        return normalise.open_findings_with_actions(self.tables["cs_findings"])
+
     @cached_property
     def training_enrollments(self) -> DataFrame:
         return normalise.ingest_training_enrollments(self.tables["training_enrollments"])
@@ -104,7 +108,7 @@ class Landing:
 # Normalised tables of ``Landing``, by attribute name.
 LANDING_TABLES = (
     "okta_users", "okta_devices", "okta_device_users", "cs_hosts", "cs_vulnerabilities",
-    "cs_remediation", "training_enrollments", "phish_recipients", "domain_scan_results",
+    "cs_remediation", "cs_open_findings", "training_enrollments", "phish_recipients", "domain_scan_results",
     "entra_users", "entra_signins", "audit_logs", "tenable_assets", "tenable_vulns",
 )
 
@@ -113,6 +117,7 @@ LANDED_FROM = {
     "okta_users": ("okta_users", None), "okta_devices": ("okta_devices", None),
     "okta_device_users": ("okta_devices", None), "cs_hosts": ("cs_hosts", None),
     "cs_vulnerabilities": ("cs_findings", None), "cs_remediation": ("cs_findings", None),
+    "cs_open_findings": ("cs_findings", None),
     "training_enrollments": ("training_enrollments", None),
     "phish_recipients": ("phish_recipients", None), "domain_scan_results": ("domain_probes", None),
     "entra_users": ("landed_pages", "entra_users"), "entra_signins": ("landed_pages", "entra_signins"),
@@ -149,7 +154,7 @@ CONTROLS = {
     "ns01_insecure_ports": lambda n: network.ns01_insecure_ports(n.domain_scan_results),
     "ns02_valid_tls": lambda n: network.ns02_valid_tls(n.domain_scan_results),
     "vm_host_controls_cs": lambda n: vulnerability.vm_host_controls_cs(
-        n.cs_hosts, n.cs_vulnerabilities, n.cs_remediation),
+        n.cs_hosts, n.cs_open_findings),
     "vm_host_controls_tenable": lambda n: vulnerability.vm_host_controls_tenable(
         n.tenable_assets, n.tenable_vulns),
 }

@@ -23,6 +23,7 @@ from bulwark.sources import batches, sinks
 from bulwark.sources.schemas import COPY_KEYS
 from bulwark.sources.stores import materialize_by, read_store
 from bulwark.sources.tables import Tables, table_path
+from bulwark.sources.uploads import take_uploads
 from bulwark.streaming.audit_stream import run_audit_history_stream
 
 
@@ -173,7 +174,7 @@ def vm_host_controls_tenable(spark, root):
 
 def vm_host_controls_legacy(spark, root):
     n = _landing(spark, root)
-    return vulnerability.vm_host_controls_cs(n.cs_hosts, n.cs_vulnerabilities, n.cs_remediation,
+    return vulnerability.vm_host_controls_cs(n.cs_hosts, n.cs_open_findings,
                                              legacy_exploit_filter=True)
 
 
@@ -401,6 +402,28 @@ def ingest_planning_teams(spark, root):
     return _planning(spark, root, "planning_teams")
 
 
+def _collected(spark, root, source, normalise, store):
+    """Store new uploads of one source of collected pages, and return the whole table."""
+    pages = batches.collected_pages(spark, root).where(F.col("source") == source)
+    return take_uploads(spark, store or f"{daily.default_warehouse(spark, root, 'ingested')}/{source}", pages, normalise)
+
+
+def ingest_planning_people(spark, root, store=None):
+    return _collected(spark, root, "planning_people", lambda p: vendors.ingest_planning_object(p, "planning_people"), store)
+
+
+def ingest_okta_factors(spark, root, store=None):
+    return _collected(spark, root, "okta_factors", vendors.ingest_okta_factors, store)
+
+
+def ingest_phish_tests(spark, root, store=None):
+    return _collected(spark, root, "phish_tests", vendors.ingest_phish_tests, store)
+
+
+def ingest_mdm_computers(spark, root, store=None):
+    return _collected(spark, root, "mdm_computers", vendors.ingest_mdm_computers, store)
+
+
 def im03_mfa_enrolled(spark, root):
     accounts = dedupe(Tables(spark, root)["okta_users"], COPY_KEYS["okta_users"])
     return identity.im03_mfa_enrolled(accounts, batches.collected_pages(spark, root))
@@ -409,7 +432,7 @@ def im03_mfa_enrolled(spark, root):
 def vm_grace_period(spark, root, days: int = 30):
     """VM01-VM08 of both scanners without findings published in the last ``days`` days."""
     n = _landing(spark, root)
-    return vulnerability.vm_host_controls_cs(n.cs_hosts, n.cs_vulnerabilities, n.cs_remediation, published_days=days).unionByName(
+    return vulnerability.vm_host_controls_cs(n.cs_hosts, n.cs_open_findings, published_days=days).unionByName(
         vulnerability.vm_host_controls_tenable(n.tenable_assets, n.tenable_vulns, published_days=days))
 
 

@@ -170,11 +170,10 @@ def test_vm_classes_and_legacy_filter(spark):
         _finding("f3", "h2", 90, "O", None),
     ])
     h = normalise.ingest_cs_hosts(hosts)
-    v = normalise.ingest_cs_vulnerabilities(findings)
-    rem = normalise.ingest_cs_remediation(findings)
+    v = normalise.open_findings_with_actions(findings)
 
     def results(legacy):
-        out = vulnerability.vm_host_controls_cs(h, v, rem, legacy_exploit_filter=legacy)
+        out = vulnerability.vm_host_controls_cs(h, v, legacy_exploit_filter=legacy)
         return {(r["resource"], r["metric_id"]): r for r in out.collect()}
 
     fixed, legacy = results(False), results(True)
@@ -232,11 +231,10 @@ def test_vm_publication_grace_on_both_scanners(spark):
     fresh["cve"]["published_date"] = days_before(5).strftime("%Y-%m-%dT%H:%M:%SZ")
     findings = table(spark, "cs_findings", [fresh])
     h = normalise.ingest_cs_hosts(hosts)
-    v = normalise.ingest_cs_vulnerabilities(findings)
-    rem = normalise.ingest_cs_remediation(findings)
+    v = normalise.open_findings_with_actions(findings)
 
     def vm01(**kw):
-        out = vulnerability.vm_host_controls_cs(h, v, rem, **kw).filter("metric_id = 'VM01'")
+        out = vulnerability.vm_host_controls_cs(h, v, **kw).filter("metric_id = 'VM01'")
         return out.first()["compliance"]
 
     assert vm01() == 0.0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bulwark.plans import queries
+from bulwark.session import new_run_dir
 from tests.conftest import data_root
 
 
@@ -46,6 +48,85 @@ def test_planning_assets_match_the_pages(spark, folder):
     assert sorted(map(tuple, queries.ingest_planning_assets(spark, root).collect())) == want
 
 
+def once(root, source):
+    """The distinct records of each upload of one source."""
+    found = {(t, s, json.dumps(r, sort_keys=True)) for _, _, src, t, s, r in records(root) if src == source}
+    return [(t, s, json.loads(r)) for t, s, r in found]
+
+
+def moment(text):
+    """A time as UTC in whole seconds, or None."""
+    try:
+        return dt.datetime.fromisoformat(text).astimezone(dt.timezone.utc).replace(tzinfo=None, microsecond=0) if text else None
+    except ValueError:
+        return None
+
+
+def number(value, kind):
+    return None if value is None or value == "" else kind(value)
+
+
+def text(value):
+    return None if value is None else str(value)
+
+
+def same_rows(table, want):
+    got = sorted(map(repr, (tuple(r) for r in table.collect())))
+    assert got == sorted(map(repr, want)) and got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_factors_match_the_pages(spark, folder):
+    root = os.path.join(data_root(), folder)
+    want = []
+    for tenancy, second, r in once(root, "okta_factors"):
+        for f in r.get("factors") or []:
+            if isinstance(f, dict):
+                profile = f.get("profile") or {}
+                want.append((tenancy, second, r.get("userId"), *[f.get(k) for k in ("id", "factorType", "provider", "vendorName", "status")],
+                             *[profile.get(k) for k in ("email", "authenticatorName", "phoneNumber", "credentialId")],
+                             moment(f.get("lastUpdated")), text(f.get("verify"))))
+    same_rows(queries.ingest_okta_factors(spark, root, new_run_dir(spark, "test-factors")), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_phishing_tests_match_the_pages(spark, folder):
+    root = os.path.join(data_root(), folder)
+    got = queries.ingest_phish_tests(spark, root, new_run_dir(spark, "test-phishing"))
+    as_json = lambda value: json.dumps(value) if value else None
+    want = [(t, s, number(r.get("campaign_id"), int), number(r.get("pst_id"), int), r.get("status"), r.get("name"), as_json(r.get("groups")),
+             number(r.get("phish_prone_percentage"), float), moment(r.get("started_at")), number(r.get("duration"), int),
+             as_json(r.get("categories")), *[number(r.get(c), int) for c in got.columns[11:]]) for t, s, r in once(root, "phish_tests")]
+    rows = [tuple(as_json(json.loads(v)) if k in ("groups", "categories") and v else v for k, v in r.asDict().items()) for r in got.collect()]
+    assert sorted(map(repr, rows)) == sorted(map(repr, want)) and rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_computers_match_the_pages(spark, folder):
+    root = os.path.join(data_root(), folder)
+    got = queries.ingest_mdm_computers(spark, root, new_run_dir(spark, "test-computers"))
+    keys = {"uuid": "Uuid", "enrollment_user_email": "enrollment_user_email_address"}
+    want = []
+    for tenancy, second, r in once(root, "mdm_computers"):
+        i = r.get("Id")
+        networks = [n.get("ip_address") or n.get("IpAddress") for n in r.get("device_network_info") or [] if isinstance(n, dict)]
+        known = {"tenancy": tenancy, "upload_timestamp": second, "device_id": text(i.get("Value") if isinstance(i, dict) else i),
+                 "ip_address": next((n for n in networks if n), None),
+                 **{c: r.get(c) if isinstance(r.get(c), bool) else None for c in ("compromised_status", "is_supervised")}}
+        want.append(tuple(known[c] if c in known else text(r.get(keys.get(c, c))) for c in got.columns))
+    same_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_people_match_the_pages(spark, folder):
+    root = os.path.join(data_root(), folder)
+    day = lambda value: moment(value).date() if value and moment(value) else None
+    want = [(t, s, *[r.get(k) or "" for k in ("Id", "Name", "User_Email__c")], day(r.get("Employment_End_Date__c")),
+             *[r.get(k) or "" for k in ("Legal_Name__c", "Domain__c")], day(r.get("Employment_Start_Date__c")), r.get("Krow__Team__c") or "",
+             bool(r.get("Krow__Active__c")), r.get("Krow__Location__c") or "") for t, s, r in once(root, "planning_people")]
+    same_rows(queries.ingest_planning_people(spark, root, new_run_dir(spark, "test-people")), want)
+
+
 def test_accounts_pass_with_an_active_factor(spark, sf0001):
     active = {}
     for _, _, source, tenancy, second, r in records(sf0001):
