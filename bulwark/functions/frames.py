@@ -77,3 +77,15 @@ def dedupe(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     aggregate before the shuffle, so a heavily repeated row costs no skew.
     """
     return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()
+
+
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """Drop repeated rows of a table of wide rows that seldom repeat.
+
+    Repeated values of ``key`` are found on that column alone.  Only rows that have one are
+    shuffled whole; all others stay where they are.  Rows without ``key`` are
+    no copies of each other.
+    """
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+    single = join_bounded(df, repeated, [key], "left_anti")
+    return single.unionByName(join_bounded(df, repeated, [key], "left_semi").dropDuplicates([key])).select(*df.columns)

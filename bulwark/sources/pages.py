@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bulwark.functions.frames import dedupe
+from bulwark.functions.frames import dedupe, drop_copies
 
 # Envelope keys that hold the record array, in order of preference.
 ENVELOPE_KEYS = ("value", "data", "resources", "devices", "records")
@@ -41,13 +41,12 @@ def page_records(pages: DataFrame, sources: Sequence[str] | None = None,
     ``record_index`` is the 0-based position in the page's array, counting
     skipped entries; ``rec`` is the record as a variant.  A page landed twice
     (same ``page_id``) is read once unless ``distinct_pages`` is false: callers
-    that drop repeated records of an upload anyway (and streams) skip that
-    extra shuffle of whole page bodies.
+    that drop repeated records of an upload anyway (and streams) skip that step.
     """
     if sources is not None:
         pages = pages.filter(F.col("source").isin(list(sources)))
     if distinct_pages:
-        pages = dedupe(pages, ["page_id"])
+        pages = drop_copies(pages, "page_id")
     exploded = pages.select(
         *PAGE_COLUMNS,
         F.posexplode(_record_array(F.col("body"))).alias("record_index", "rec"))
@@ -63,6 +62,4 @@ def scan_json_pages(pages: DataFrame) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """Pages whose body is not JSON or holds no record array (quarantine)."""
-    return (dedupe(pages, ["page_id"])
-            .filter(_record_array(F.col("body")).isNull())
-            .select(*PAGE_COLUMNS, "body"))
+    return dedupe(pages.filter(_record_array(F.col("body")).isNull()), ["page_id"]).select(*PAGE_COLUMNS, "body")
