@@ -241,16 +241,22 @@ def _joining_links(batches: Iterator[pa.RecordBatch], rows: int, threshold: floa
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
-    """Keep the row with the smallest id of every near-duplicate group, with all its columns.
+    """Keep one row of every near-duplicate group, the one with the smallest id, with all its columns.
 
-    Of rows that share an id one stays.  Rows without id are never compared
-    and stay.  ``limits`` are those of ``link_texts``.
+    Different texts that share an id are told apart: the first by hash goes
+    by the id, the others come after all ids.  Of rows equal in id and text
+    one stays.  Rows without id are never compared and stay.  ``limits`` are
+    those of ``link_texts``.
     """
-    dropped = materialize(spark, link_texts(spark, docs, id_col, text_col, **limits).where("not kept").select(id_col), "near-copies")
-    kept = docs.join(dropped, id_col, "left_anti")
-    repeated = materialize(spark, docs.groupBy(id_col).agg(F.count("*").alias("n")).where(
-        (F.col("n") > 1) & F.col(id_col).isNotNull()).select(id_col), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, id_col, "left_anti").unionByName(
-        kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(*docs.columns)
+    node, shared_id, first = ("_" * n + "node" for n in range(max(map(len, docs.columns)), max(map(len, docs.columns)) + 3))
+    digest = F.xxhash64(F.col(text_col).cast("string"))
+    shared = materialize(spark, docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias(shared_id)).agg(
+        F.count("*").alias("n"), F.min(digest).alias(first)).where("n > 1").drop("n"), "shared-ids")
+    late = F.lit(2 ** 62) + F.pmod(F.xxhash64(id_col, text_col), F.lit(2 ** 62))
+    named = docs.join(shared, F.col(id_col) == F.col(shared_id), "left").withColumn(
+        node, F.when(F.col(first) != digest, late).otherwise(F.col(id_col).cast("long")))
+    dropped = materialize(spark, link_texts(spark, named.select(node, text_col), node, text_col, **limits)
+                          .where("not kept").select(node), "near-copies")
+    kept = named.join(dropped, node, "left_anti")
+    return kept.where(F.col(shared_id).isNull()).unionByName(
+        kept.where(F.col(shared_id).isNotNull()).dropDuplicates([node])).select(*docs.columns)

@@ -106,3 +106,12 @@ def test_links_grow_with_the_texts_and_not_with_their_pairs(spark, monkeypatch):
         got = link_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=3, percent=85)
         assert {r["doc_id"]: r["component_id"] for r in got.collect()} == groups(sets, linked)
         assert written.pop() < 10 * size
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(50))
+    rows = [(5, text("a")), (5, text("b")), (5, text("b")), (5, text("c")), (1, text("d")), (7, text("b") + " end"), (8, text("e"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r["text"].split()[0] for r in keep_one_of_each(spark, df).collect()]
+    assert sorted(kept) == ["a0", "b0", "c0", "d0", "e0"]
+    assert keep_one_of_each(spark, df.limit(0)).count() == 0
