@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bulwark.functions.columns import surrogate_key
@@ -61,8 +61,9 @@ def mart_metric_library(history: DataFrame, slices: DataFrame, current: DataFram
         (F.col("upload_date") == newest).alias("is_latest"))
 
 
-def remediation_hint(detail: str = "detail"):
-    d = F.col(detail)
+def remediation_hint(detail: str | Column = "detail") -> Column:
+    """What to install, cut from a finding's detail before the version it names."""
+    d = F.col(detail) if isinstance(detail, str) else detail
     hint = F.when(d.startswith(REMEDIATION_FIXED_PREFIX), F.lit(REMEDIATION_FIXED_PREFIX))
     for sep in REMEDIATION_SEPARATORS:
         hint = hint.when(F.instr(d, sep) > 0, F.substring_index(d, sep, 1))

@@ -10,9 +10,10 @@ aggregate would otherwise keep whole structs alive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bulwark.functions.columns import nullif_blank, parse_utc
@@ -132,6 +133,21 @@ def open_findings_with_actions(findings: DataFrame) -> DataFrame:
     return dedupe(counted, COPY_KEYS["cs_findings"])
 
 
+def open_findings_with_patches(findings: DataFrame, patch_name: Callable[[Column], Column]) -> DataFrame:
+    """Open findings with the distinct patches that their remediations name.
+
+    ``patch_name`` cuts a remediation's action to the name of its patch.
+    """
+    actions = F.filter("remediation.entities.action", lambda a: a != "")
+    flat = _open_with_cve(findings).select(
+        "tenancy", "upload_timestamp", "id", F.col("aid").alias("agent_id"),
+        parse_utc("cve.published_date", whole_seconds=False).alias("published_on"),
+        (F.coalesce(F.col("cve.exploit_status"), F.lit(0)) >= 90).alias("has_exploit"),
+        F.coalesce(F.col("cve.cisa_info.is_cisa_kev"), F.lit(False)).alias("is_cisa_kev"),
+        F.array_distinct(F.transform(actions, patch_name)).alias("patches"))
+    return dedupe(flat, COPY_KEYS["cs_findings"])
+
+
 def ingest_cs_remediation(findings: DataFrame) -> DataFrame:
     """One row per remediation entry of an open finding; text NULLs become ''."""
     f = dedupe(_open_with_cve(findings).select(

@@ -13,13 +13,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from bulwark.functions.frames import dedupe
-from bulwark.operators import catalogue, enrich, history, insights, scoring, vendors
+from bulwark.operators import catalogue, enrich, history, insights, patching, people, scoring, vendors
 from bulwark.operators.controls import identity, vulnerability
 from bulwark.plans import daily
 from bulwark.plans.posture import DEFAULT_AS_OF, Landing, PostureRun, ingest_new_uploads
 from bulwark.session import new_run_dir, work_dir
 from bulwark.sources import pages as page_io
-from bulwark.sources import batches, sinks
+from bulwark.sources import batches, seeds, sinks
 from bulwark.sources.schemas import COPY_KEYS
 from bulwark.sources.stores import materialize_by, read_store
 from bulwark.sources.tables import Tables, table_path
@@ -438,3 +438,21 @@ def vm_grace_period(spark, root, days: int = 30):
 
 def control_regressions(spark, root):
     return insights.control_regressions(apply_exceptions(spark, root))
+
+
+def ownership_from_planning(spark, root, path: str | None = None):
+    """Write the ownership register as CSV files to ``path``, and return it as the register loader reads it."""
+    path = path or new_run_dir(spark, "ownership_register")
+    seeds.write_seed_csv(people.ownership_from_planning(batches.collected_pages(spark, root)), path)
+    return seeds.load_seed_csv(spark, path, "asset_register").withColumn("active", F.col("active").cast("boolean"))
+
+
+def leavers_with_access(spark, root, as_of: dt.date = DEFAULT_AS_OF):
+    n = _landing(spark, root)
+    return people.leavers_with_access(n.tables["okta_users"], n.entra_users, n.entra_signins,
+                                      batches.collected_pages(spark, root), as_of)
+
+
+def patch_plan(spark, root):
+    t = Tables(spark, root)
+    return patching.patch_plan(t["cs_findings"], t["cs_hosts"], t["asset_register"])

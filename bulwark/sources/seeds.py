@@ -29,3 +29,9 @@ def load_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
             .option("header", "true").option("quote", '"').option("escape", '"')
             .option("multiLine", "true").option("mode", "FAILFAST")
             .csv(path))
+
+
+def write_seed_csv(df: DataFrame, path: str) -> None:
+    """Write a register as a folder of CSV files that ``load_seed_csv`` reads back unchanged."""
+    (df.write.option("header", "true").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))

@@ -34,7 +34,7 @@ def test_matches_sql(spark, name, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("package,name", [
     ("bulwark.operators", "identity_reconciliation"), ("bulwark.operators", "cross_scanner_hosts"),
-    ("bulwark.operators", "ingest_row_counts"), ("bulwark.operators", "framework_catalogue_audit"),
+    ("bulwark.operators", "patch_plan"), ("bulwark.operators", "ingest_row_counts"), ("bulwark.operators", "framework_catalogue_audit"),
     ("bulwark.plans", "tenant_snapshot_replace"), ("bulwark.plans", "audit_log_history"),
 ])
 def test_report_matches_sql(spark, package, name, folder):
