@@ -78,6 +78,21 @@ def append_summary_history(spark: SparkSession, store: str, batch: DataFrame) ->
     return publish_append(spark, store, increment, ("upload_date",))
 
 
+def append_library_history(spark: SparkSession, store: str, snapshots: DataFrame) -> DataFrame:
+    """Append catalogue snapshots past the latest stored date; return the whole history."""
+    stored = read_history(spark, store, history.LIBRARY_HISTORY_DDL, True)
+    mark = stored.select(F.max("upload_date")).scalar()
+    publish_append(spark, store, snapshots.filter(mark.isNull() | (F.col("upload_date") > mark)), ("upload_date",))
+    return read_history(spark, store, history.LIBRARY_HISTORY_DDL, True)
+
+
+def append_audit_history(spark: SparkSession, store: str, events: DataFrame) -> DataFrame:
+    """Append events past each tenant's stored event time, upload by upload; return the whole history."""
+    stored = read_history(spark, store, history.AUDIT_DDL)
+    publish_append(spark, store, history.audit_events_replayed(events, stored))
+    return read_history(spark, store, history.AUDIT_DDL)
+
+
 def daily_run(spark: SparkSession, tables: Tables, warehouse: str,
               as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Run every stage for ``as_of`` and return the stored outputs by name."""
@@ -109,21 +124,11 @@ def daily_run(spark: SparkSession, tables: Tables, warehouse: str,
     run.__dict__["summary"] = read_history(spark, summary_store, history.SUMMARY_DDL)
 
     # Catalogue history: one snapshot per run date past the stored maximum.
-    library_store = wh.table("history/metric_library")
-    stored_library = read_history(spark, library_store, history.LIBRARY_HISTORY_DDL, True)
-    snapshots = history.library_snapshots_for_dates(run.catalogue, combined)
-    mark = stored_library.select(F.max("upload_date")).scalar()
-    fresh = snapshots.filter(mark.isNull() | (F.col("upload_date") > mark))
-    publish_append(spark, library_store, fresh, ("upload_date",))
-    run.__dict__["library_history"] = read_history(spark, library_store,
-                                                 history.LIBRARY_HISTORY_DDL, True)
+    run.__dict__["library_history"] = append_library_history(
+        spark, wh.table("history/metric_library"), history.library_snapshots_for_dates(run.catalogue, combined))
 
     # Audit history: replay the new uploads past each tenant's stored event time.
-    audit_store = wh.table("history/audit_logs")
-    stored_audit = read_history(spark, audit_store, history.AUDIT_DDL)
-    publish_append(spark, audit_store,
-                   history.audit_events_replayed(landing.audit_logs, stored_audit))
-    out["audit_history"] = read_history(spark, audit_store, history.AUDIT_DDL)
+    out["audit_history"] = append_audit_history(spark, wh.table("history/audit_logs"), landing.audit_logs)
 
     out["summary_history"] = run.summary
     out["metric_library_history"] = run.library_history

@@ -252,8 +252,5 @@ class PostureRun:
         return scoring.score_overview(self.mart_summary, self.mart_metric_library, self.mapping,
                                       filters, metric_id)
 
-    def audit_history(self) -> DataFrame:
-        return history.audit_events_replayed(self.landing.audit_logs)
-
     def stamp_upload_dates(self, df: DataFrame) -> DataFrame:
         return df.withColumn("upload_date", F.to_date("upload_timestamp"))

@@ -21,7 +21,7 @@ from bulwark.session import new_run_dir, work_dir
 from bulwark.sources import pages as page_io
 from bulwark.sources import batches, seeds, sinks
 from bulwark.sources.schemas import COPY_KEYS
-from bulwark.sources.stores import materialize_by, read_store
+from bulwark.sources.stores import materialize_by, read_history, read_tenants
 from bulwark.sources.tables import Tables, table_path
 from bulwark.sources.uploads import take_uploads
 from bulwark.streaming.audit_stream import run_audit_history_stream
@@ -45,8 +45,12 @@ def _ingested(spark, root, name, store):
     tables = Tables(spark, root)
     return ingest_new_uploads(tables, name, store or f"{daily.default_warehouse(spark, root, 'ingested')}/{name}")
 
-def scan_json_pages(spark, root):
-    return page_io.scan_json_pages(Tables(spark, root)["landed_pages"])
+
+def scan_json_pages(spark, root, quarantine=None):
+    """The records of all pages; pages without readable records are stored in ``quarantine``."""
+    pages = Tables(spark, root)["landed_pages"]
+    page_io.unreadable_pages(pages).write.parquet(quarantine or new_run_dir(spark, "quarantined_pages"))
+    return page_io.scan_json_pages(pages)
 
 
 def ingest_okta_users(spark, root, store=None):
@@ -180,8 +184,11 @@ def vm_host_controls_legacy(spark, root):
 
 # Registers and catalogue -----------------------------------------------------
 
-def asset_register_clean(spark, root):
-    return catalogue.asset_register_clean(Tables(spark, root)["asset_register"])
+def asset_register_clean(spark, root, quarantine=None):
+    """The ownership register; rows whose key is listed more than once are stored in ``quarantine``."""
+    register = Tables(spark, root)["asset_register"]
+    catalogue.asset_register_duplicates(register).write.parquet(quarantine or new_run_dir(spark, "quarantined_owners"))
+    return catalogue.asset_register_clean(register)
 
 
 def exception_register(spark, root):
@@ -223,20 +230,31 @@ def apply_exceptions_legacy(spark, root):
 
 # History, marts and scores ---------------------------------------------------
 
-def summary_history(spark, root):
-    return _run(spark, root).summary
+def _history_store(spark, root, name, store):
+    """The folder of one history: without ``store``, in the shared work folder, one for each ``root``."""
+    return store or f"{daily.default_warehouse(spark, root, 'history')}/{name}"
+
+
+def summary_history(spark, root, store=None):
+    """Append the summary rows past each tenant's stored date; return the whole history."""
+    store = _history_store(spark, root, "summary", store)
+    daily.append_summary_history(spark, store, _run(spark, root).summary)
+    return read_history(spark, store, history.SUMMARY_DDL)
 
 
 def date_slices(spark, root):
     return _run(spark, root).slices
 
 
-def metric_library_history(spark, root):
-    return _run(spark, root).library_history.select(*history.LIBRARY_HISTORY_COLUMNS)
+def metric_library_history(spark, root, store=None):
+    """Append one catalogue snapshot per new run date; return the whole history, with columns added later."""
+    store = _history_store(spark, root, "metric_library", store)
+    return daily.append_library_history(spark, store, _run(spark, root).library_history)
 
 
-def audit_log_history(spark, root):
-    return _run(spark, root).audit_history()
+def audit_log_history(spark, root, store=None):
+    """Append the audit events past each tenant's stored event time; return the whole history."""
+    return daily.append_audit_history(spark, _history_store(spark, root, "audit_logs", store), _landing(spark, root).audit_logs)
 
 
 def mart_summary(spark, root):
@@ -336,7 +354,7 @@ def tenant_snapshot_replace(spark, root, store: str | None = None):
     users = Tables(spark, root)["okta_users"]
     target = store or new_run_dir(spark, "okta_users_snapshot")
     sinks.replace_tenant_snapshots(spark, target, users)
-    return read_store(spark, target, users.schema).select(*users.columns)
+    return read_tenants(spark, target, users.schema)
 
 
 def archive_parquet(spark, root, archive_root: str | None = None):

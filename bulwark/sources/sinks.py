@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulwark.functions.frames import join_bounded
-from bulwark.sources.stores import file_system, partition_folder, remove_own_folder, replace_tenant
+from bulwark.sources.stores import file_system, partition_folder, path_exists, remove_own_folder, replace_tenants
 
 BATCH_KEY = ("tenancy", "upload_timestamp")
 ARCHIVE_DDL = "tenancy STRING, upload_timestamp TIMESTAMP_NTZ, path STRING, row_count BIGINT"
+MOVES_DDL = f"{ARCHIVE_DDL}, source STRING"
+MOVERS = 16  # batches whose files are moved side by side
 ARCHIVE_FORMATS = {"parquet": "parquet", "jsonl": "json"}
 NTZ_TEXT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
@@ -23,7 +26,7 @@ DEFAULT_ARCHIVE_TEMPLATE = "$TAG/$YYYY/$MM/$DD/$TENANCY"
 
 
 def archive_batches(df: DataFrame, root: str, tag: str, fmt: str = "parquet",
-                    template: str = DEFAULT_ARCHIVE_TEMPLATE) -> DataFrame:
+                    template: str = DEFAULT_ARCHIVE_TEMPLATE, run: str | None = None) -> DataFrame:
     """Archive every (tenancy, upload) batch of ``df`` under its dated folder.
 
     ``template`` names the folder below ``root`` (see
@@ -36,41 +39,65 @@ def archive_batches(df: DataFrame, root: str, tag: str, fmt: str = "parquet",
     names hold upload time and run, so that several uploads of a day stay apart
     and nothing archived earlier is touched.  Returns one row per batch with
     its folder and row count.
+
+    A run with a name (``run``, letters and digits) can be repeated: the batches and their
+    folders are listed before the first move, and a repeated run only moves the files
+    that are still waiting.  The list stays in the run's hidden folder.
     """
     if fmt not in ARCHIVE_FORMATS:
         raise ValueError(f"unknown archive format {fmt!r}")
-    spark, run_id = df.sparkSession, uuid.uuid4().hex
-    staged = f"{root.rstrip('/')}/_staged-{run_id}"
+    spark, run_id = df.sparkSession, run or uuid.uuid4().hex
+    root = root.rstrip("/")
+    staged = f"{root}/_staged-{run_id}"
+    listed = _listed_moves(spark, staged) or _stage_batches(
+        df, root, staged, fmt, template.replace("$TAG", tag).replace("$UUID", run_id))
+    moves = spark.read.schema(MOVES_DDL).parquet(listed).collect()
+    with ThreadPoolExecutor(MOVERS) as pool:
+        list(pool.map(lambda m: _move_files(spark, f"{staged}/{m['source']}", m["path"],
+                                            f"{m['upload_timestamp']:%Y%m%dT%H%M%S%f}-{run_id}", fmt), moves))
+    if run is None:
+        remove_own_folder(spark, staged)
+    return spark.createDataFrame([m[:4] for m in moves], ARCHIVE_DDL)
+
+
+def _listed_moves(spark: SparkSession, staged: str) -> str | None:
+    """The complete list of moves that an earlier attempt of the run left, if any."""
+    fs, folder = file_system(spark, staged)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return next((f"{staged}/{n}" for n in names
+                 if n.startswith("moves-") and path_exists(spark, f"{staged}/{n}/_SUCCESS")), None)
+
+
+def _stage_batches(df: DataFrame, root: str, staged: str, fmt: str, template: str) -> str:
+    """Write the batches to a new folder below ``staged``; return the stored list of where each has to go."""
+    spark, attempt = df.sparkSession, uuid.uuid4().hex
     upload_text = F.date_format("upload_timestamp", "yyyyMMdd'T'HHmmssSSSSSS")
     (df.withColumns({"_tenant": F.col("tenancy"), "_upload": upload_text})
      .hint("rebalance", "_tenant", "_upload").write.option("timestampNTZFormat", NTZ_TEXT)
-     .partitionBy("_tenant", "_upload").format(ARCHIVE_FORMATS[fmt]).save(staged))
+     .partitionBy("_tenant", "_upload").format(ARCHIVE_FORMATS[fmt]).save(f"{staged}/{attempt}"))
     written = (spark.read.schema("tenancy STRING, upload_timestamp TIMESTAMP_NTZ")
-               .option("timestampNTZFormat", NTZ_TEXT).format(ARCHIVE_FORMATS[fmt]).load(staged))
-
-    batches = []
+               .option("timestampNTZFormat", NTZ_TEXT).format(ARCHIVE_FORMATS[fmt]).load(f"{staged}/{attempt}"))
+    moves = []
     for tenancy, upload, rows in written.groupBy(*BATCH_KEY).count().toLocalIterator():
         relative = (template.replace("$YYYY", f"{upload:%Y}").replace("$MM", f"{upload:%m}")
-                    .replace("$DD", f"{upload:%d}").replace("$TENANCY", str(tenancy))
-                    .replace("$TAG", tag).replace("$UUID", run_id))
-        folder, name = f"{root.rstrip('/')}/{relative.strip('/')}", f"{upload:%Y%m%dT%H%M%S%f}"
-        source = "/".join([staged, partition_folder(spark, "_tenant", tenancy),
-                           partition_folder(spark, "_upload", name)])
-        _move_files(spark, source, folder, f"{name}-{run_id[:8]}", fmt)
-        batches.append((tenancy, upload, folder, rows))
-    remove_own_folder(spark, staged)
-    return spark.createDataFrame(batches, ARCHIVE_DDL)
+                    .replace("$DD", f"{upload:%d}").replace("$TENANCY", str(tenancy)))
+        source = "/".join([attempt, partition_folder(spark, "_tenant", tenancy),
+                           partition_folder(spark, "_upload", f"{upload:%Y%m%dT%H%M%S%f}")])
+        moves.append((tenancy, upload, f"{root}/{relative.strip('/')}", rows, source))
+    listed = f"{staged}/moves-{attempt}"
+    spark.createDataFrame(moves, MOVES_DDL).coalesce(1).write.parquet(listed)
+    return listed
 
 
 def _move_files(spark: SparkSession, source: str, folder: str, name: str, ending: str) -> None:
-    """Move the data files of ``source`` to ``folder``, as ``name``-part-0 and so on."""
+    """Move the files still in ``source`` to ``folder``, with ``name`` before their own."""
     fs, target = file_system(spark, folder)
     fs.mkdirs(target)
-    files = sorted(str(s.getPath()) for s in fs.listStatus(file_system(spark, source)[1]))
-    for i, file in enumerate(files):
-        moved = file_system(spark, f"{folder}/{name}-part-{i:05d}.{ending}")[1]
-        if not fs.rename(file_system(spark, file)[1], moved):
-            raise OSError(f"could not move {file} to {moved}")
+    for status in fs.listStatus(file_system(spark, source)[1]):
+        part = status.getPath().getName().removesuffix(f".{ARCHIVE_FORMATS[ending]}")
+        moved = file_system(spark, f"{folder}/{name}-{part}.{ending}")[1]
+        if not fs.rename(status.getPath(), moved):
+            raise OSError(f"could not move {status.getPath()} to {moved}")
 
 
 def latest_batches(df: DataFrame) -> DataFrame:
@@ -81,18 +108,13 @@ def latest_batches(df: DataFrame) -> DataFrame:
 
 def replace_tenant_snapshots(spark: SparkSession, store: str, batches: DataFrame,
                              empty_tenants: Iterable[str] = ()) -> None:
-    """Replace each batch's tenant in a ``tenancy``-partitioned store.
+    """Replace each batch's tenant in a store of current snapshots (see ``replace_tenants``).
 
     Applying batches in upload order leaves each tenant with its newest batch
-    only, so the newest batch per tenant is written in one job that
-    overwrites exactly those tenants' folders.  Tenants listed in
-    ``empty_tenants`` had an empty batch and are emptied explicitly, since a
-    dynamic overwrite writes nothing for them.
+    only, so only the newest batch per tenant is written.  Tenants listed in
+    ``empty_tenants`` had an empty batch and are emptied.
     """
-    (latest_batches(batches).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("tenancy").parquet(store))
-    for tenant in empty_tenants:
-        replace_tenant(spark, store, batches.limit(0), tenant)
+    replace_tenants(spark, store, latest_batches(batches), empty_tenants)
 
 
 def publish_jdbc(spark: SparkSession, batch: DataFrame, url: str, table: str, tenancy: str,

@@ -10,7 +10,7 @@ as it was, and a rerun computes the same increment again.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 INCREMENT = "increment"  # folder prefix of one increment
 COMPLETE = "_complete"   # marker file of a readable one
+FOLDERS_DDL = "tenant STRING, folder STRING"
 
 
 def file_system(spark: SparkSession, path: str):
@@ -133,13 +134,41 @@ def partition_folder(spark: SparkSession, column: str, value: str | None) -> str
     return utils.getPartitionPathString(column, value)
 
 
-def replace_tenant(spark: SparkSession, store: str, batch: DataFrame, tenancy: str) -> None:
-    """Replace one tenant's rows of a ``tenancy``-partitioned store with ``batch``.
-
-    The tenant's folder is overwritten explicitly, so an empty batch empties
-    it (dynamic partition overwrite would keep the old rows), and no other
-    tenant's folder is touched.
+def _current_folders(spark: SparkSession, store: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest complete replacement, and each tenant's folder as of it."""
+    fs, root = file_system(spark, store)
+    names = sorted((s.getPath().getName() for s in fs.listStatus(root)), reverse=True) if fs.exists(root) else []
+    for name in names:
+        if name.startswith(f"{INCREMENT}=") and path_exists(spark, f"{store}/{name}/{COMPLETE}"):
+            listed = spark.read.schema(FOLDERS_DDL).parquet(f"{store}-folders/{name}").collect()
+            return int(name.removeprefix(f"{INCREMENT}=").split("-")[0]), {r["tenant"]: r["folder"] for r in listed}
+    return 0, {}
+
+
+def replace_tenants(spark: SparkSession, store: str, batch: DataFrame, emptied: Iterable[str] = ()) -> None:
+    """Replace the stored rows of every tenant in ``batch``, and remove those of ``emptied``, in one step.
+
+    New rows get a folder of their own, and a list beside the store names the
+    folder that now holds each tenant; other tenants' rows are not copied.  One marker
+    file makes the list count, so readers see all of the replacement or nothing.
+    Replaced folders stay, for readers that still use them.  Only one replacement may run
+    at a time.
     """
-    target = f"{store}/{partition_folder(spark, 'tenancy', tenancy)}"
-    (batch.filter(F.col("tenancy") == tenancy).drop("tenancy")
-     .write.mode("overwrite").parquet(target))
+    number, folders = _current_folders(spark, store)
+    name = f"{INCREMENT}={number + 1:012d}-{os.urandom(4).hex()}"
+    batch.write.partitionBy("tenancy").parquet(f"{store}/{name}")
+    fs, written = file_system(spark, f"{store}/{name}")
+    tenants = [s.getPath().getName() for s in fs.listStatus(written) if s.isDirectory()]
+    gone = {partition_folder(spark, "tenancy", t) for t in emptied}
+    folders = {t: f for t, f in folders.items() if t not in gone} | {t: f"{name}/{t}" for t in tenants}
+    spark.createDataFrame(list(folders.items()), FOLDERS_DDL).coalesce(1).write.parquet(f"{store}-folders/{name}")
+    fs.create(file_system(spark, f"{store}/{name}/{COMPLETE}")[1]).close()
+
+
+def read_tenants(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
+    """The current rows of all tenants in a store kept by ``replace_tenants``."""
+    folders = _current_folders(spark, store)[1].values()
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).option("basePath", store)
+    return reader.parquet(*[f"{store}/{f}" for f in folders]).select(*schema.fieldNames())

@@ -2,23 +2,21 @@
 
 Landed pages are read as a stream of Parquet files.  Audit records are parsed
 exactly as in the batch normaliser, given an event-time watermark of 30 days,
-de-duplicated on (tenancy, event id) within it and appended to a Parquet
-history table.  The checkpoint makes a restart resume where the last run
-stopped; ``availableNow`` processes what has landed and then stops, so the
-job runs on the daily schedule like the batch jobs.
+de-duplicated on (tenancy, event id) within it and appended to the audit history,
+the same append-only store that the daily run keeps.  The checkpoint makes a restart
+resume where the last run stopped; ``availableNow`` processes what has landed and then
+stops, so the job runs on the daily schedule like the batch jobs.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulwark.operators.history import AUDIT_DDL
+from bulwark.operators.history import AUDIT_COLUMNS, AUDIT_DDL
 from bulwark.operators.landed import audit_log_records
 from bulwark.sources.schemas import schema_of
-from bulwark.sources.stores import read_store
+from bulwark.sources.stores import file_system, publish_append, read_history
 
 LATENESS = "30 days"
 STREAM_COLUMNS = ("tenancy", "id", "activity_display_name", "activity_date_time",
@@ -28,9 +26,9 @@ STREAM_COLUMNS = ("tenancy", "id", "activity_display_name", "activity_date_time"
 def _page_stream(spark: SparkSession, pages_path: str) -> DataFrame:
     """Landed pages as a file stream: a folder of Parquet files, or one file."""
     reader = spark.readStream.schema(schema_of("landed_pages"))
-    if os.path.isfile(pages_path):
-        folder, name = os.path.split(pages_path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    fs, path = file_system(spark, pages_path)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(pages_path)
 
 
@@ -48,14 +46,30 @@ def audit_event_stream(spark: SparkSession, pages_path: str) -> DataFrame:
             .select(*STREAM_COLUMNS))
 
 
+def append_new_events(history_path: str, events: DataFrame) -> None:
+    """Append the events that the audit history lacks, as one increment.
+
+    A micro-batch that is repeated after a stop finds its events stored already and adds
+    nothing.  Only stored events as late as the earliest new one are read.
+    """
+    events = events.persist()
+    try:
+        stored = read_history(events.sparkSession, history_path, AUDIT_DDL)
+        since = events.agg(F.min("activity_date_time")).first()[0]
+        known = stored.where(F.col("activity_date_time") >= F.lit(since)).select("tenancy", "id")
+        publish_append(events.sparkSession, history_path,
+                       events.join(known, ["tenancy", "id"], "left_anti").select(*AUDIT_COLUMNS))
+    finally:
+        events.unpersist()
+
+
 def run_audit_history_stream(spark: SparkSession, pages_path: str, history_path: str,
                              checkpoint_path: str) -> DataFrame:
     """Run the stream over everything landed so far, then return the history table."""
     query = (audit_event_stream(spark, pages_path).writeStream
-             .format("parquet").outputMode("append")
-             .option("path", history_path)
+             .foreachBatch(lambda events, _: append_new_events(history_path, events))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return read_store(spark, history_path, AUDIT_DDL).select(*STREAM_COLUMNS)
+    return read_history(spark, history_path, AUDIT_DDL).select(*STREAM_COLUMNS)

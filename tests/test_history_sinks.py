@@ -13,8 +13,9 @@ from bulwark.operators import history
 from bulwark.plans import daily, queries
 from bulwark.session import new_run_dir
 from bulwark.sources import sinks
-from bulwark.sources.stores import publish_append, read_history, read_store
+from bulwark.sources.stores import publish_append, read_history, read_tenants, replace_tenants
 from bulwark.sources.tables import Tables, read_table
+from bulwark.streaming.audit_stream import append_new_events
 from tests.compare import rows_of_spark
 
 
@@ -76,7 +77,7 @@ def test_tenant_snapshot_laws(spark, sf0001):
     users = read_table(spark, sf0001, "okta_users")
     store = new_run_dir(spark, "test-snapshot")
     sinks.replace_tenant_snapshots(spark, store, users)
-    final = read_store(spark, store, users.schema)
+    final = read_tenants(spark, store, users.schema)
     newest = users.groupBy("tenancy").agg(F.max("upload_timestamp").alias("m"))
     want = (users.join(newest, "tenancy").filter(F.col("upload_timestamp") == F.col("m"))
             .select(*users.columns))
@@ -86,10 +87,10 @@ def test_tenant_snapshot_laws(spark, sf0001):
     others = final.filter("tenancy <> 'emea'").count()
     # Reapplying the last batches changes nothing.
     sinks.replace_tenant_snapshots(spark, store, users)
-    assert read_store(spark, store, users.schema).count() == total
+    assert read_tenants(spark, store, users.schema).count() == total
     # An empty batch empties its tenant and leaves the others.
     sinks.replace_tenant_snapshots(spark, store, users.filter("tenancy <> 'emea'"), ["emea"])
-    after = read_store(spark, store, users.schema)
+    after = read_tenants(spark, store, users.schema)
     assert after.filter("tenancy = 'emea'").count() == 0
     assert after.filter("tenancy <> 'emea'").count() == others
 
@@ -163,3 +164,61 @@ def test_archive_path_template(spark, sf0001):
         assert r["path"].startswith(
             f"{root}/{r['tenancy']}/cs_hosts-{r['upload_timestamp']:%Y%m%d}/")
     assert sum(r["row_count"] for r in out) == df.count()
+
+
+def test_a_stopped_archive_is_completed_without_repeats(spark, sf0001, monkeypatch):
+    df = read_table(spark, sf0001, "cs_hosts")
+    root = new_run_dir(spark, "test-archive-stop")
+    move, moved = sinks._move_files, []
+
+    def stop_after_five(*args):
+        if len(moved) >= 5:
+            raise OSError("stopped")
+        moved.append(args)
+        move(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_move_files", stop_after_five)
+        with pytest.raises(OSError):
+            sinks.archive_batches(df, root, "cs_hosts", run="20240517")
+    for _ in range(2):  # a third run finds nothing left to do
+        batches = sinks.archive_batches(df, root, "cs_hosts", run="20240517").collect()
+        back = spark.read.schema(df.schema).parquet(*{b["path"] for b in batches})
+        assert back.count() == df.count() == sum(b["row_count"] for b in batches)
+        assert back.exceptAll(df).count() == 0
+
+
+def test_readers_see_the_old_or_the_new_snapshot(spark):
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), "tenancy string, n int")
+
+    def numbers(df):
+        return sorted(r["n"] for r in df.collect())
+
+    store, schema = new_run_dir(spark, "test-versions"), batch(("a", 1)).schema
+    replace_tenants(spark, store, batch(("a", 1), ("a", 2), ("b", 3)))
+    before = read_tenants(spark, store, schema)
+    batch(("a", 9)).write.partitionBy("tenancy").parquet(f"{store}/increment=000000000002-stopped")
+    assert numbers(read_tenants(spark, store, schema)) == [1, 2, 3]
+    replace_tenants(spark, store, batch(("a", 4)))
+    assert numbers(before) == [1, 2, 3]
+    assert numbers(read_tenants(spark, store, schema)) == [3, 4]
+    replace_tenants(spark, store, batch(("b", 5)), ["a"])
+    assert numbers(read_tenants(spark, store, schema)) == [5]
+
+
+def test_stream_and_batch_share_the_audit_history(spark, sf0001):
+    base = new_run_dir(spark, "test-shared-history")
+    stored = queries.audit_log_history(spark, sf0001, f"{base}/history").count()
+    streamed = queries.audit_log_history_stream(spark, f"file:{sf0001}", base)
+    assert streamed.count() > stored > 0  # the stream adds late events that the batch run leaves out
+    assert streamed.select("tenancy", "id").distinct().count() == streamed.count()
+    append_new_events(f"{base}/history", streamed)  # a repeated micro-batch
+    assert queries.audit_log_history(spark, sf0001, f"{base}/history").count() == streamed.count()
+
+
+@pytest.mark.parametrize("name", ["summary_history", "metric_library_history"])
+def test_history_queries_store_each_row_once(spark, sf0001, name):
+    store = new_run_dir(spark, "test-history-query")
+    first = sorted(map(repr, rows_of_spark(getattr(queries, name)(spark, sf0001, store))))
+    assert sorted(map(repr, rows_of_spark(getattr(queries, name)(spark, sf0001, store)))) == first != []

@@ -124,3 +124,14 @@ def test_tenable_first_elements_and_defaults(spark):
     out = {r["plugin_id"]: r for r in landed.ingest_tenable_vulns(p).collect()}
     assert out[5]["plugin_cpe"] == '["cpe:/o:x"]' and out[5]["has_patch"] is False
     assert out[6]["plugin_cpe"] == "[]" and out[6]["has_exploit"] is True
+
+
+def test_queries_keep_what_they_reject(spark, sf0001):
+    root = new_run_dir(spark, "test-quarantine")
+    pages = [_page(1, '{"value":[{"id":"a"}]}'), _page(2, "no JSON"), _page(3, '{"error":"x"}')]
+    spark.createDataFrame(pages, schema_of("landed_pages")).write.parquet(f"{root}/landed_pages.parquet")
+    assert queries.scan_json_pages(spark, root, f"{root}/pages").count() == 1
+    assert sorted(r["page_id"] for r in spark.read.parquet(f"{root}/pages").collect()) == [2, 3]
+    kept = queries.asset_register_clean(spark, sf0001, f"{root}/owners").count()
+    rejected = spark.read.parquet(f"{root}/owners").count()
+    assert rejected > 0 and kept + rejected == spark.read.parquet(f"{sf0001}/asset_register.parquet").count()

@@ -54,7 +54,7 @@ def test_ownership_matches_the_pages(spark, folder):
     assert asset_register_clean(got).count() == len(want)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_leavers_match_the_pages(spark, folder):
     root = os.path.join(data_root(), folder)
     ends = {}
@@ -76,7 +76,8 @@ def test_leavers_match_the_pages(spark, folder):
                 want.append((t, source, account, login, dt.datetime(end.year, end.month, end.day), used,
                              used is not None and used.date() > end))
     got = rows_of_spark(queries.leavers_with_access(spark, root, AS_OF))
-    assert sorted(got, key=repr) == sorted(want, key=repr) and want
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert want or folder == "odd"  # the small tables have no such account
 
 
 def test_people_who_returned_are_no_leavers(spark):

@@ -14,7 +14,7 @@ from bulwark.session import new_run_dir
 from bulwark.sources import sinks
 from bulwark.sources.pages import scan_json_pages
 from bulwark.sources.schemas import schema_of
-from bulwark.sources.stores import file_system, read_history, read_store, replace_tenant
+from bulwark.sources.stores import file_system, read_history, read_tenants, replace_tenants
 from bulwark.sources.tables import Tables, read_table
 from bulwark.streaming.audit_stream import run_audit_history_stream
 
@@ -90,8 +90,8 @@ def test_tenants_with_special_characters_can_be_emptied(spark):
                                   "tenancy string, upload_timestamp timestamp_ntz, n int")
     store = new_run_dir(spark, "test-tenants")
     sinks.replace_tenant_snapshots(spark, store, batch)
-    replace_tenant(spark, store, batch.limit(0), "a:b")
-    assert [r["n"] for r in read_store(spark, store, batch.schema).collect()] == [2]
+    replace_tenants(spark, store, batch.limit(0), ["a:b"])
+    assert [r["n"] for r in read_tenants(spark, store, batch.schema).collect()] == [2]
 
 
 def test_archives_work_under_a_file_url(spark, sf0001):
