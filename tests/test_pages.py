@@ -6,6 +6,8 @@ import datetime as dt
 import json
 
 from bulwark.operators import landed
+from bulwark.plans import queries
+from bulwark.session import new_run_dir
 from bulwark.sources.pages import scan_json_pages, unreadable_pages
 from tests.rows import UPLOAD, table
 
@@ -128,8 +130,8 @@ def test_tenable_first_elements_and_defaults(spark):
 
 def test_queries_keep_what_they_reject(spark, sf0001):
     root = new_run_dir(spark, "test-quarantine")
-    pages = [_page(1, '{"value":[{"id":"a"}]}'), _page(2, "no JSON"), _page(3, '{"error":"x"}')]
-    spark.createDataFrame(pages, schema_of("landed_pages")).write.parquet(f"{root}/landed_pages.parquet")
+    landed_pages = pages(spark, [(1, '{"value":[{"id":"a"}]}'), (2, "no JSON"), (3, '{"error":"x"}')])
+    landed_pages.write.parquet(f"{root}/landed_pages.parquet")
     assert queries.scan_json_pages(spark, root, f"{root}/pages").count() == 1
     assert sorted(r["page_id"] for r in spark.read.parquet(f"{root}/pages").collect()) == [2, 3]
     kept = queries.asset_register_clean(spark, sf0001, f"{root}/owners").count()
