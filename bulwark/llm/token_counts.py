@@ -121,13 +121,17 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_path: str, cach
     fresh = (texts.select("row", "digest", "text").join(misses.select("row").hint("shuffle_hash"), "row", "left_semi")
              .mapInArrow(lambda batches: _encode(batches, tokenizer_path), "digest binary, n_tokens long"))
     fresh.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
-    return (keyed.join(stored(), "digest")
+    # Both sides are stored tables, so Spark can split the rows of a very common text over tasks.
+    return (keyed.join(materialize(spark, stored(), "content-counts"), "digest")
             .select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    counter = tokenizer(path)
+    """Count each content once: equal rows meet in one task."""
+    counter, done = tokenizer(path), set()
     for batch in batches:
-        counts = [counter.count(text.as_py()) for text in batch["text"]]
+        new = {digest: text for digest, text in zip(batch["digest"].to_pylist(), batch["text"]) if digest not in done}
+        done.update(new)
+        counts = [counter.count(text.as_py()) for text in new.values()]
         counter.forget()
-        yield pa.RecordBatch.from_arrays([batch["digest"], pa.array(counts, pa.int64())], ["digest", "n_tokens"])
+        yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.binary()), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
