@@ -14,6 +14,7 @@ from bulwark.functions.frames import BROADCAST_ROW_LIMIT, join_bounded
 from bulwark.operators.controls import RESULT_COLUMNS
 
 UNDEFINED = "undefined"
+EXCEPTED_PREFIX = "Exception approved until "  # starts the detail of every excepted result
 OWNERSHIP = ("business_unit", "team", "location", "owner")
 
 COMBINED_COLUMNS = ("tenancy", "metric_id", "resource", "upload_timestamp", "upload_date",
@@ -82,7 +83,7 @@ def attribute_results(combined: DataFrame, catalogue: DataFrame, register: DataF
 def _excepted(df: DataFrame, expiry: str) -> DataFrame:
     hit = F.col(expiry).isNotNull() & (F.col(expiry) >= F.col("upload_date"))
     return (df.withColumn("compliance", F.when(hit, F.lit(1.0)).otherwise(F.col("compliance")))
-              .withColumn("detail", F.when(hit, F.concat(F.lit("Exception approved until "),
+              .withColumn("detail", F.when(hit, F.concat(F.lit(EXCEPTED_PREFIX),
                                                          iso_date(expiry)))
                           .otherwise(F.col("detail"))))
 
@@ -126,7 +127,7 @@ def exception_expiry_report(exceptions: DataFrame, current: DataFrame, as_of,
     day = F.lit(as_of).cast("date")
     ending = exceptions.filter((F.col("expiry_date") >= day)
                                & (F.datediff(F.col("expiry_date"), day) <= within_days))
-    hits = (current.filter(F.col("detail").startswith("Exception approved until "))
+    hits = (current.filter(F.col("detail").startswith(EXCEPTED_PREFIX))
             .groupBy("metric_id", F.upper("resource").alias("resource"))
             .agg(F.count(F.lit(1)).alias("excepted_results")))
     j = join_bounded(ending, hits, ["metric_id", "resource"], "left")

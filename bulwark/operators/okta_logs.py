@@ -8,7 +8,7 @@ and are blanked unless explicitly kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bulwark.functions.columns import parse_utc
@@ -111,10 +111,19 @@ def log_columns() -> list[str]:
             + [debug_column(k) for k in DEBUG_KEYS] + [c for c, _ in CONTEXT_FIELDS])
 
 
-def ingest_okta_logs(pages: DataFrame, keep_secrets: bool = False) -> DataFrame:
-    """One row per log event of landed ``okta_logs`` pages, with the full column set."""
-    r = page_records(pages, ["okta_logs"])
+def ingest_okta_logs(pages: DataFrame, keep_secrets: bool = False, hours: int = 26) -> DataFrame:
+    """One row per log event of landed ``okta_logs`` pages, with the full column set.
+
+    Of every upload only the events of the last ``hours`` hours before it count, since
+    daily runs overlap; events without a readable time stay.  An event sent twice
+    within an upload counts once.
+    """
     rec = F.col("rec")
+    r = page_records(pages, ["okta_logs"], distinct_pages=False)
+    published = parse_utc(F.try_variant_get(rec, "$.published", "string"), whole_seconds=False)
+    recent = published >= F.col("upload_timestamp") - F.make_dt_interval(hours=F.lit(hours))
+    r = (r.where(F.coalesce(recent, F.lit(True))).withColumn("_record", F.md5(F.to_json(rec)))
+         .dropDuplicates(["tenancy", "upload_timestamp", "_record"]))
 
     def get(path: str, type_: str = "string") -> Column:
         return F.try_variant_get(rec, path, type_)
@@ -133,3 +142,33 @@ def ingest_okta_logs(pages: DataFrame, keep_secrets: bool = False) -> DataFrame:
         cols.append(value.alias(debug_column(key)))
     cols += [get(path).alias(name) for name, path in CONTEXT_FIELDS]
     return r.select("tenancy", "upload_timestamp", *cols)
+
+
+EARTH_KM = 6371.0
+
+
+def impossible_travel(logs: DataFrame, top_speed: float = 900.0) -> DataFrame:
+    """Events of an account too far from its preceding event to be reached at ``top_speed`` km/h.
+
+    ``logs`` are rows of ``ingest_okta_logs``.  Only successful events with an id, an account, a
+    time and both coordinates count; one that came with several uploads counts as
+    in the latest.  Distances are great circles.
+    """
+    lat, lon = (f"client_geographicalcontext_geolocation_{c}" for c in ("lat", "lon"))
+    needed = ("uuid", "actor_id", "published", lat, lon)
+    events = (logs.where("outcome_result = 'SUCCESS'").dropna(subset=list(needed)).groupBy("tenancy", "uuid")
+              .agg(F.max(F.struct("upload_timestamp", "actor_id", F.col("actor_alternateid").alias("login"), "published",
+                                  F.radians(lat).alias("lat"), F.radians(lon).alias("lon"))).alias("event"))
+              .select("tenancy", "uuid", "event.*"))
+    in_order = Window.partitionBy("tenancy", "actor_id").orderBy("published", "uuid")
+    steps = (events.withColumn("before", F.lag(F.struct("uuid", "published", "lat", "lon")).over(in_order))
+             .where("before is not null"))
+    half = lambda c: F.pow(F.sin((F.col(c) - F.col(f"before.{c}")) / 2), 2)
+    chord = half("lat") + F.cos("lat") * F.cos("before.lat") * half("lon")
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    return steps.select(
+        "tenancy", "uuid", "actor_id", "login", "published", F.col("before.uuid").alias("previous_uuid"),
+        F.col("before.published").alias("previous_published"),
+        (2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))).alias("distance_km"),
+        ((micros("published") - micros("before.published")) / 3.6e9).alias("hours"),
+    ).where(F.col("distance_km") > top_speed * F.col("hours"))

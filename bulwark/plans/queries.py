@@ -13,7 +13,19 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from bulwark.functions.frames import dedupe
-from bulwark.operators import catalogue, enrich, history, insights, patching, people, scoring, vendors
+from bulwark.operators import (
+    catalogue,
+    enrich,
+    history,
+    insights,
+    inventory,
+    okta_logs,
+    patching,
+    people,
+    remediation,
+    scoring,
+    vendors,
+)
 from bulwark.operators.controls import identity, vulnerability
 from bulwark.plans import daily
 from bulwark.plans.posture import DEFAULT_AS_OF, Landing, PostureRun, ingest_new_uploads
@@ -474,3 +486,46 @@ def leavers_with_access(spark, root, as_of: dt.date = DEFAULT_AS_OF):
 def patch_plan(spark, root):
     t = Tables(spark, root)
     return patching.patch_plan(t["cs_findings"], t["cs_hosts"], t["asset_register"])
+
+
+def ingest_okta_logs(spark, root, store=None):
+    return _collected(spark, root, "okta_logs", okta_logs.ingest_okta_logs, store)
+
+
+def ingest_cs_host_groups(spark, root, store=None):
+    return _collected(spark, root, "cs_host_groups", vendors.ingest_cs_host_groups, store)
+
+
+def ingest_zero_trust_assessment(spark, root, store=None):
+    return _collected(spark, root, "cs_zero_trust", vendors.ingest_zero_trust_assessment, store)
+
+
+def ingest_zero_trust_items(spark, root, store=None):
+    store = store or f"{daily.default_warehouse(spark, root, 'ingested')}/cs_zero_trust_items"
+    return _collected(spark, root, "cs_zero_trust", vendors.ingest_zero_trust_items, store)
+
+
+def impossible_travel(spark, root, top_speed: float = 900.0):
+    return okta_logs.impossible_travel(okta_logs.ingest_okta_logs(batches.collected_pages(spark, root)), top_speed)
+
+
+def device_inventory(spark, root):
+    t = Tables(spark, root)
+    return inventory.device_inventory(t["cs_hosts"], t["okta_devices"], batches.collected_pages(spark, root),
+                                      catalogue.asset_register_clean(t["asset_register"]))
+
+
+def person_risk_report(spark, root):
+    r = _run(spark, root)
+    t = r.tables
+    return inventory.person_risk_report(spark, t["okta_users"], r.landing.entra_users, t["training_enrollments"],
+                                        t["phish_recipients"], batches.collected_pages(spark, root), r.mart_detail)
+
+
+def repair_times(spark, root):
+    return remediation.repair_times(_run(spark, root).attributed)
+
+
+def requirement_evidence(spark, root):
+    r = _run(spark, root)
+    return remediation.requirement_evidence(r.tables["framework_controls"], r.catalogue, r.mapping, r.mart_detail)
