@@ -59,6 +59,31 @@ def test_surrogates_keep_identity_and_form(spark):
     assert replace_personal_data(spark, df.limit(0), "key").count() == 0
 
 
+def test_names_stay_one_person_through_a_text(spark):
+    # Names and numbers here are made up for the test.
+    texts = {1: "Mr John Smith came. John Smith sat down, and Smith spoke; SMITH's goldsmith did not.", 2: "Dr Jane Miller met Prof. A. B. Miller on Monday.",
+             3: "Ask Mr Miller Monday. On Monday, Miller is in.", 4: "John and Smith are in no text with a title here.", 5: "Use version 1.2.3.4 from 10.20.30.40.",
+             6: "Card 4111 1111 1111 1111, call +49 30 12345678.", 7: "Mr Olden " + "and Olden too " * 50_000}
+    rows = [(i, t, "a", "b", "c") for i, t in texts.items()] * 2
+    df = spark.createDataFrame(rows, "doc_id long, text string, _found string, row string, special string")
+    result = replace_personal_data(spark, df, "key")
+    assert result.columns == df.columns
+    found = result.collect()
+    assert len(found) == len(rows) and len(set(found)) == len(texts) and {tuple(r)[2:] for r in found} == {("a", "b", "c")}
+    new = {r["doc_id"]: r["text"] for r in found}
+    first, last = re.fullmatch(r"Mr ([\w-]+) ([\w-]+) came\. \1 \2 sat down, and \2 spoke; [A-Z-]+'s goldsmith did not\.", new[1]).groups()
+    assert (first, last) != ("John", "Smith") and f"{last.upper()}'s" in new[1] and "SMITH" not in new[1]
+    jane, miller = re.fullmatch(r"Dr ([\w-]+) ([\w-]+) met Prof\. A\. B\. \2 on Monday\.", new[2]).groups()
+    assert jane != "Jane" and miller != "Miller"
+    assert new[3] == f"Ask Mr {miller} Monday. On Monday, {miller} is in."
+    assert new[4] == texts[4]
+    assert re.fullmatch(r"Use version 1\.2\.3\.4 from (?!10\.20\.30\.40)[\d.]+\.", new[5])
+    card, phone = re.fullmatch(r"Card (4[\d ]{18}), call \+49 (\d\d \d{8})\.", new[6]).groups()
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(card.replace(" ", "")))]
+    assert sum(d - 9 * (d > 9) for d in doubled) % 10 == 0 and card != "4111 1111 1111 1111" and phone != "30 12345678"
+    assert "Olden" not in new[7] and new[7].count(" too ") == 50_000
+
+
 def test_common_forms_of_addresses_and_telephone_numbers_are_replaced(spark):
     # Addresses and numbers here are made up for the test.
     phones = ["555-123-4567", "(415)555-0134", "+442071838750", "+49 30 1234567", "+33 1 42 68 53 00", "030 / 1234567", "01.42.68.53.00",
