@@ -30,7 +30,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 OUTSIDE, BEGIN, INSIDE = range(3)
 LENGTHS = np.array([6, 12, 20, 32])
 NAMES_SECRET = re.compile(r"pass|pwd|secret|token|key|credential|auth", re.IGNORECASE)
-QUOTED = re.compile(r"""(?<![^\s=:(\[{,])(["'`])(?=\S)(?:(?!\1)[^\n]){1,200}\1(?!\w)""")
+QUOTED = re.compile(r"""(?<![^\s=:(\[{,])(["'`])(?=\S)(?:(?!\1)[^\n])++\1(?!\w)""")
 SHAPES, SIGN, NAME, PLAIN, MIXED = 12, 1, 2, 3, 7
 FIRST_QUOTED, NEXT_QUOTED, NAMED_QUOTED = 9, 10, 11
 CLASSES = SHAPES * (len(LENGTHS) + 1) + 1  # the last stands for the text's ends
@@ -229,7 +229,7 @@ def _of_several_tokens(near: np.ndarray, own: np.ndarray) -> list[tuple[np.ndarr
     return found
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], secrets_per_text: int) -> Iterator[pa.RecordBatch]:
     """Windows of token classes and tags around base spans, and one from each text's middle."""
     memo = WordClasses()
     for batch in batches:
@@ -240,15 +240,19 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(words) < WINDOW:
                 continue
             classes = np.array([memo[text[s:e]] for s, e in words])
+            marked = mark_quoted(text, classes)
+            inside_quotation = marked == NEXT_QUOTED * (len(LENGTHS) + 1)
             starts, tags = np.array([s for s, _ in words]), np.zeros(len(words), np.int64)
             for start, kind, end in base_spans(text):
                 value_start = ASSIGN.match(text, start).start(2) if kind == 0 else start
                 first, last = np.searchsorted(starts, [value_start, end - 1], "right") - 1
+                while not inside_quotation[first] and last + 1 < len(words) and inside_quotation[last + 1]:
+                    last += 1  # a quoted passphrase is one secret, though the pattern ends with its first word
                 tags[first:last + 1] = INSIDE
                 tags[first] = BEGIN
             level = technical_level(classes)
-            padded = np.pad(mark_quoted(text, classes), 2, constant_values=CLASSES - 1)
-            for at in {len(words) // 2, *np.flatnonzero(tags == BEGIN)[:8].tolist()}:
+            padded = np.pad(marked, 2, constant_values=CLASSES - 1)
+            for at in {len(words) // 2, *np.flatnonzero(tags == BEGIN)[:secrets_per_text].tolist()}:
                 at = min(max(0, at - WINDOW // 2), len(words) - WINDOW)
                 near, own = padded[at:at + WINDOW + 4], tags[at:at + WINDOW]
                 out.append((near, own, level))
@@ -260,19 +264,19 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               for i, c in enumerate(zip(*out))], ["classes", "tags", "level"])
 
 
-def learn(docs: DataFrame, id_col: str, text_col: str, sample_rows: int) -> RandomField:
-    """Fit the random field on ``sample_rows`` texts at most."""
+def learn(docs: DataFrame, id_col: str, text_col: str, sample_rows: int, secrets_per_text: int) -> RandomField:
+    """Fit the random field on ``sample_rows`` texts and ``secrets_per_text`` places in each at most."""
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     chosen = given.where("id is not null").select("id").orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     rows = given.join(F.broadcast(chosen), "id", "left_semi").mapInArrow(
-        _windows, "classes array<long>, tags array<long>, level long").toPandas().sort_values("level")
+        lambda batches: _windows(batches, secrets_per_text), "classes array<long>, tags array<long>, level long").toPandas().sort_values("level")
     if rows.empty:
         return RandomField(np.zeros((4, CLASSES, 3)), np.tile([9.0, 0, 0], (4, 1)), np.zeros((3, 3)))
     return fit(np.stack(rows["classes"]), rows["level"].to_numpy(), np.stack(rows["tags"]))
 
 
 def find_secrets(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 sample_rows: int = 2000) -> DataFrame:
+                 sample_rows: int = 2000, secrets_per_text: int = 8) -> DataFrame:
     """Find the secrets of every text.
 
     Returns one row per input row: ``id_col`` and ``spans``, an array of
@@ -280,9 +284,11 @@ def find_secrets(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", t
     kinds are the fixed patterns ``assign``, ``access`` and ``hex``, and
     ``model`` for what the random field finds outside their matches.  Null and
     empty texts have no spans; other columns are ignored.  The random field
-    is fitted on at most ``sample_rows`` texts.
+    is fitted on at most ``sample_rows`` texts, and on the first
+    ``secrets_per_text`` secrets of each, so that one long list of keys does
+    not outweigh the rest; it searches all texts whole.
     """
-    field = learn(docs, id_col, text_col, sample_rows)
+    field = learn(docs, id_col, text_col, sample_rows, secrets_per_text)
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         lambda batches: _scan(batches, field), f"id {kind}, spans array<struct<kind:string,start:long,end:long>>"
