@@ -12,18 +12,22 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulwark.sources.stores import materialize
 
-UNEVEN_SPACES = re.compile(r" $| \s|\s ")
+UNEVEN_SPACE = re.compile(r" (?:\Z|(?=\s)|(?<=\s ))")
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+ENCODED_ALONE = re.compile(r"\A\s| \Z|▁")
+ENCODED_WORDS = 2_000
 MEMO_WORDS = 300_000
+MEMO_LINKS = 3_000_000
 SLICE_BYTES = 1 << 20
 ID_BITS = 31  # a pair of token ids is one long: the first id, then ID_BITS bits of the second
 
@@ -33,8 +37,7 @@ class Encoder:
 
     ``.json`` files are read by ``tokenizers`` and must be byte-level,
     ``.model`` files by ``sentencepiece``.  Special strings in a text are
-    plain text.  Neither kind joins text over a single space, so the tokens of
-    words met before are kept.
+    plain text.
     """
 
     def __init__(self, path: str):
@@ -58,25 +61,12 @@ class Encoder:
             self.bytes = [bytes([int(library.id_to_piece(i)[3:5], 16)]) if library.is_byte(i)
                           else library.id_to_piece(i).replace("▁", " ").encode() for i in range(library.get_piece_size())]
         self.size = np.array([len(b) for b in self.bytes])
-        self.opens_word = np.array([b.startswith(b" ") for b in self.bytes])
         self.by_word = not any(re.search(r"\S ", b.decode("utf-8", "replace")) for b in self.bytes)
-        self.memo: dict[str, tuple[int, ...]] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        """The tokens of ``text``, which starts with a space."""
-        if not self.by_word or "▁" in text or UNEVEN_SPACES.search(text):
-            return np.array(self.encode(text), np.int64)
-        words = text[1:].split(" ")
-        new = [w for w in set(words) if w not in self.memo]
-        if new:
-            found = np.array(self.encode(" " + " ".join(new)))
-            starts = np.flatnonzero(self.opens_word[found]).tolist()
-            found = found.tolist()
-            self.memo.update((w, tuple(found[s:e])) for w, s, e in zip(new, starts, [*starts[1:], len(found)], strict=True))
-        tokens = np.fromiter(chain.from_iterable(map(self.memo.__getitem__, words)), np.int64)
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        return tokens
+
+    def ids(self, text: str) -> list[int] | None:
+        """The tokens of ``text``, which starts with a space, or none if they do not give it back byte by byte."""
+        found = self.encode(text)
+        return found if b"".join(map(self.bytes.__getitem__, found)) == text.encode() else None
 
 
 def _plain_bytes(entry: str) -> bytes:
@@ -112,7 +102,7 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str,
     given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     id_type = given.schema["id"].dataType.simpleString()
     return given.mapInArrow(
-        lambda batches: _aligned(batches, encoder(first_path), encoder(second_path)),
+        lambda batches: _aligned(batches, aligner(first_path, second_path)),
         f"id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
     ).withColumnRenamed("id", id_col)
 
@@ -121,88 +111,150 @@ def pair_of(first_id: int, second_id: int) -> int:
     return first_id << ID_BITS | second_id
 
 
-def _aligned(batches: Iterator[pa.RecordBatch], first: Encoder, second: Encoder) -> Iterator[pa.RecordBatch]:
+class Aligner:
+    """Groups and links of the tokens of two encoders, kept by word.
+
+    Neither kind of tokenizer joins text over a single space, so tokens of
+    both sides end together before each, and a text is aligned as its words
+    are.  Every word has a number, by which the arrays and ``groups`` hold what
+    is known of it.  When there are too many words, those met most are kept.
+    """
+
+    def __init__(self, first: Encoder, second: Encoder):
+        self.first, self.second = first, second
+        self.by_word = first.by_word and second.by_word
+        self.id_bits = [len(e.bytes).bit_length() for e in (first, second)]
+        self._start([], [], np.empty((0, 4), np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
+
+    def _start(self, words: list[str], groups: list[str], sizes: np.ndarray, links: np.ndarray, met: np.ndarray) -> None:
+        self.number = {w: i for i, w in enumerate(words)}
+        self.groups = groups
+        self.sizes = sizes  # tokens of both sides, groups and links; no tokens if the word is not given back
+        self.links = links  # of all words in order, as the first id, then the bits of the second
+        self.met = met
+
+    def words(self, text: str) -> list[str]:
+        """The parts of a text between single spaces."""
+        if not text or not self.by_word:
+            return [text] if text else []
+        return SINGLE_SPACE.split(text) if UNEVEN_SPACE.search(f" {text}") else text.split(" ")
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        new = [w for w in set(words) if w not in self.number]
+        if new:
+            self._learn(new)
+        found = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        self.met += np.bincount(found, minlength=len(self.met))
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        alone = [w for w in words if not self.by_word or ENCODED_ALONE.search(w)]
+        apart = set(alone)
+        joined = [w for w in words if w not in apart]
+        parts = [joined[i:i + ENCODED_WORDS] for i in range(0, len(joined), ENCODED_WORDS)] + [[w] for w in alone]
+        known: list[str] = []
+        lost: list[str] = []
+        ids: tuple[list[int], list[int]] = ([], [])
+        while parts:
+            part = parts.pop()
+            text = " " + " ".join(part)
+            found = [e.ids(text) for e in (self.first, self.second)]
+            if None not in found:
+                known += part
+                for side, more in zip(ids, found):
+                    side += more
+            elif len(part) > 1:
+                parts += [part[:len(part) // 2], part[len(part) // 2:]]
+            else:
+                lost += part
+        groups, sizes, links = self._align(known, *(np.array(side, np.int64) for side in ids))
+        self.number.update((w, i) for i, w in enumerate(known + lost, len(self.number)))
+        self.groups += groups + [""] * len(lost)
+        self.sizes = np.concatenate([self.sizes, sizes, np.zeros((len(lost), 4), np.int64)])
+        self.links = np.concatenate([self.links, links])
+        self.met = np.concatenate([self.met, np.zeros(len(known) + len(lost), np.int64)])
+
+    def _align(self, words: list[str], a: np.ndarray, b: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Groups, sizes and links of words whose tokens are ``a`` and ``b``."""
+        word_at = np.cumsum([0] + [len(w.encode()) + 1 for w in words])
+        a_at, b_at = (np.cumsum(e.size[ids]) - e.size[ids] for e, ids in ((self.first, a), (self.second, b)))
+        starts = np.sort(np.concatenate([a_at, b_at]))
+        both = np.diff(starts, prepend=-1) == 0
+        group_at, link_at = starts[both], starts[~both]  # two tokens share bytes from the later of their starts on
+        links = (a[np.searchsorted(a_at, link_at, "right") - 1] << self.id_bits[1]
+                 | b[np.searchsorted(b_at, link_at, "right") - 1])
+        sizes = np.stack([np.diff(np.searchsorted(at, word_at)) for at in (a_at, b_at, group_at, link_at)], 1)
+
+        side = np.concatenate([2 * np.searchsorted(group_at, a_at, "right"), 2 * np.searchsorted(group_at, b_at, "right") + 1])
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        marks = np.where(np.diff(side, append=-1) == 0, ",", np.where(side % 2, ";", "|")).tolist()
+        written = [f"{i}{mark}" for i, mark in zip(np.concatenate([a, b])[order].tolist(), marks)]
+        edges = np.cumsum([0, *(sizes[:, 0] + sizes[:, 1])]).tolist()
+        return ["".join(written[s:e])[:-1] for s, e in zip(edges, edges[1:])], sizes, links
+
+    def links_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The links of words, one word after the other."""
+        count = self.sizes[:, 3]
+        start, count = (np.cumsum(count) - count)[numbers], count[numbers]
+        return self.links[np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())]
+
+    def forget(self) -> None:
+        """Keep the memory of the words bounded."""
+        if len(self.number) > MEMO_WORDS or len(self.links) > MEMO_LINKS:
+            often = self.met > np.median(self.met)
+            links = self.links_of(np.flatnonzero(often))
+            if len(links) > MEMO_LINKS // 2:
+                often[:], links = False, links[:0]
+            self._start(list(compress(self.number, often)), list(compress(self.groups, often)),
+                        self.sizes[often], links, self.met[often])
+
+
+@lru_cache(maxsize=2)
+def aligner(first_path: str, second_path: str) -> Aligner:
+    return Aligner(encoder(first_path), encoder(second_path))
+
+
+def _aligned(batches: Iterator[pa.RecordBatch], known: Aligner) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         start = held = 0
-        for at, size in enumerate(batch["text"].cast(pa.binary()).to_pandas().str.len()):
+        for at, size in enumerate(pc.binary_length(batch["text"]).to_pylist()):
             if at > start and held + size > SLICE_BYTES:
-                yield _align(batch.slice(start, at - start), first, second)
+                yield _align(batch.slice(start, at - start), known)
                 start, held = at, 0
             held += size
         if batch.num_rows:
-            yield _align(batch.slice(start), first, second)
-
-
-def _align(batch: pa.RecordBatch, first: Encoder, second: Encoder) -> pa.RecordBatch:
-    ids: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
-    none = np.empty(0, np.int64)
-    for text in batch["text"].to_pylist():
-        spaced = " " + text
-        tokens = [e.ids(spaced) if text else none for e in (first, second)]
-        plain = spaced.encode("utf-8", "surrogatepass")
-        whole = all(b"".join(map(e.bytes.__getitem__, t.tolist())) == plain for e, t in zip((first, second), tokens))
-        for side, found in zip(ids, tokens):
-            side.append(found if whole else none)
-    a, b = (_laid_out(side, e.size, name) for side, e, name in zip(ids, (first, second), "ab"))
+            yield _align(batch.slice(start), known)
+
+
+def _align(batch: pa.RecordBatch, known: Aligner) -> pa.RecordBatch:
     docs = batch.num_rows
-    links = _links(a, b)
-    pairs, times, links_of, pairs_of = _counted(links, docs)
-    ends = np.intersect1d(a["end"], b["end"], assume_unique=True)
-    groups = np.bincount(a["doc"][np.isin(a["end"], ends, assume_unique=True)], minlength=docs)
-    starts = np.concatenate([[0], np.cumsum(pairs_of)]).astype(np.int32)
+    texts = [known.words(text) for text in batch["text"].to_pylist()]
+    words = known.numbers(list(chain.from_iterable(texts)))
+    doc = np.repeat(np.arange(docs), [len(t) for t in texts])
+    whole = np.ones(docs, bool)
+    whole[doc[known.sizes[words, 0] == 0]] = False
+    words, doc = words[whole[doc]], doc[whole[doc]]
+
+    edges = np.searchsorted(doc, np.arange(docs + 1))
+    sums = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(known.sizes[words], 0)])[edges], axis=0)
+    written = list(map(known.groups.__getitem__, words.tolist()))
+    groups = [";".join(written[s:e]) for s, e in zip(edges.tolist(), edges[1:].tolist())]
+
+    first_bits, second_bits = known.id_bits
+    links = np.sort(np.repeat(np.arange(docs), sums[:, 3]) << first_bits + second_bits | known.links_of(words))
+    at = np.flatnonzero(np.diff(links, prepend=-1))
+    times, links = np.diff(at, append=len(links)), links[at]
+    starts = np.searchsorted(links, np.arange(docs + 1) << first_bits + second_bits).astype(np.int32)
+    pairs = (links >> second_bits & (1 << first_bits) - 1) << ID_BITS | links & (1 << second_bits) - 1
+    known.forget()
     return pa.RecordBatch.from_arrays([
-        batch["id"], *(pa.array([len(t) for t in side], pa.int64()) for side in ids), pa.array(groups, pa.int64()),
-        pa.array(links_of, pa.int64()), pa.array(_written(a, b, ends, docs), pa.string()),
+        batch["id"], *(pa.array(column) for column in sums.T), pa.array(groups, pa.string()),
         pa.ListArray.from_arrays(pa.array(starts), pa.array(pairs)),
         pa.ListArray.from_arrays(pa.array(starts), pa.array(times.astype(np.int32)))],
         ["id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 
 
-def _laid_out(tokens: list[np.ndarray], size: np.ndarray, name: str) -> pd.DataFrame:
-    """All tokens of one side with their document and the bytes they cover, counted through all texts."""
-    ids = np.concatenate(tokens) if tokens else np.empty(0, np.int64)
-    end = np.cumsum(size[ids])
-    return pd.DataFrame({"start": end - size[ids], "doc": np.repeat(np.arange(len(tokens)), [len(t) for t in tokens]),
-                         f"start_{name}": end - size[ids], name: ids, "end": end})
-
-
-def _links(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of tokens that share a byte: the later of both starts lies in the other token."""
-    sides = a.drop(columns="end"), b.drop(columns="end")
-    covered = pd.merge_asof(*sides, on="start", by="doc")
-    covering = pd.merge_asof(*sides[::-1], on="start", by="doc")
-    covering = covering[covering["start_a"] != covering["start_b"]]  # equal starts are in the first direction
-    return pd.concat([covered[["doc", "a", "b"]], covering[["doc", "a", "b"]]])
-
-
-def _counted(links: pd.DataFrame, docs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of each document, how often each occurs, and the links and pairs of each document."""
-    doc, pair = links["doc"].to_numpy(), links["a"].to_numpy() << ID_BITS | links["b"].to_numpy()
-    order = np.lexsort((pair, doc))
-    doc, pair = doc[order], pair[order]
-    first = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(pair, prepend=-1))
-    return pair[first], np.diff(first, append=len(pair)), np.bincount(doc, minlength=docs), np.bincount(doc[first], minlength=docs)
-
-
-def _written(a: pd.DataFrame, b: pd.DataFrame, ends: np.ndarray, docs: int) -> list[str]:
-    """The groups of each document as text."""
-    group = np.concatenate([2 * np.searchsorted(ends, a["end"]), 2 * np.searchsorted(ends, b["end"]) + 1])
-    order = np.argsort(group, kind="stable")
-    group = group[order]
-    ids = np.concatenate([a["a"], b["b"]])[order]
-    doc = np.concatenate([a["doc"], b["doc"]])[order]
-    mark = np.where(np.diff(group, append=-1) == 0, 0, 1 + group % 2)
-    parts = list(map(_marked_ids(int(ids.max(initial=0)).bit_length()).__getitem__, (3 * ids + mark).tolist()))
-    edges = np.searchsorted(doc, np.arange(docs + 1)).tolist()
-    return ["".join(parts[s:e])[:-1] for s, e in zip(edges, edges[1:])]
-
-
-@lru_cache(maxsize=2)
-def _marked_ids(bits: int) -> list[str]:
-    """Every id of so many bits with each of the marks that may follow it."""
-    return [f"{i}{mark}" for i in range(1 << bits) for mark in ",|;"]
-
-
 def rate_links(spark: SparkSession, aligned: DataFrame, broadcast_pairs: int = 500_000) -> DataFrame:
     """Rate the links of each text by how many texts of the corpus hold the same pair of ids linked.
 

@@ -6,7 +6,8 @@ import os
 import random
 from collections import Counter
 
-from bulwark.llm.token_alignment import align_tokens, encoder, pair_of, rate_links
+from bulwark.llm import token_alignment
+from bulwark.llm.token_alignment import Aligner, Encoder, align_tokens, encoder, pair_of, rate_links
 
 FIRST, SECOND = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 
@@ -68,3 +69,17 @@ def test_links_are_rated_alike_with_any_broadcast(spark):
         rated = rate_links(spark, align_tokens(df, FIRST, SECOND).drop("groups"), broadcast_pairs=pairs)
         assert sorted((r["doc_id"], r["count_sum"], r["n_best"]) for r in rated.collect()) == want
     assert rate_links(spark, align_tokens(df.limit(0), FIRST, SECOND)).count() == 0
+
+
+def test_common_words_are_encoded_once_whatever_the_spaces(monkeypatch):
+    monkeypatch.setattr(token_alignment, "MEMO_WORDS", 20)
+    known, encoded = Aligner(Encoder(FIRST), Encoder(SECOND)), []
+    for side in (known.first, known.second):
+        monkeypatch.setattr(side, "encode", lambda text, encode=side.encode: encoded.append(text) or encode(text))
+    for i in range(50):
+        words = known.words(f"the  internationalisation of the word{i} the internationalisation")
+        groups = [known.groups[n] for n in known.numbers(words)]
+        assert ";".join(groups) == plain_reading(" ".join(words))[2]
+        known.forget()
+        assert len(known.number) <= 20
+    assert sum("internationalisation" in text for text in encoded) <= 4  # on each side alone and after two spaces
