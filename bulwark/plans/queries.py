@@ -89,6 +89,10 @@ def ingest_cs_remediation(spark, root, store=None):
     return _ingested(spark, root, "cs_remediation", store)
 
 
+def ingest_cs_open_findings(spark, root, store=None):
+    return _ingested(spark, root, "cs_open_findings", store)
+
+
 def ingest_training_enrollments(spark, root, store=None):
     return _ingested(spark, root, "training_enrollments", store)
 
